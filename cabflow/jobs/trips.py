@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabflow.jobs.inputs import raw_trips, zone_lookup, zone_shapes
 from cabflow.operators import cleaning, loads, reports, zones
-from cabflow.schemas import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH, RAW_COLUMNS
+from cabflow.schemas import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH
 
 DEFAULT_MONTH = "2024-01-01"
 
@@ -102,4 +102,4 @@ def upsert_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.upsert_rows(target, batch, ["trip_key"])
 
 
-__all__ = ["RAW_COLUMNS"]
+
