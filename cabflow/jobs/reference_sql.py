@@ -1,0 +1,189 @@
+"""Plain SQL statements of what several jobs compute, for checking them.
+
+Each constant is a self-contained query over the input tables registered as views
+under their own names (``taxi_trips``, ``zone_lookup``, ``zone_shapes``). They are
+written in portable SQL (tested with DuckDB) and restate the rules of the Spark
+jobs independently of the Spark code: the test suite runs both and compares.
+"""
+
+from __future__ import annotations
+
+# The 19 raw trip columns, in file order.
+_RAW = (
+    "VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, "
+    "RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, "
+    "mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, Airport_fee"
+)
+
+# A file's month from its name yellow_tripdata_YYYY-MM.parquet.
+_FILE_MONTH = (
+    "CAST(strptime(regexp_extract(source_file, '(\\d{4}-\\d{2})\\.parquet$', 1) || '-01', '%Y-%m-%d') AS DATE)"
+)
+
+# The cleaning rules for a row of file month m.
+_VALID = """VendorID BETWEEN 1 AND 2 AND RatecodeID BETWEEN 1 AND 6
+  AND tpep_pickup_datetime >= m AND tpep_pickup_datetime < m + INTERVAL 1 MONTH
+  AND tpep_dropoff_datetime >= m AND tpep_dropoff_datetime < m + INTERVAL 1 MONTH
+  AND passenger_count >= 0 AND trip_distance >= 0 AND fare_amount >= 0 AND extra >= 0
+  AND mta_tax >= 0 AND tip_amount >= 0 AND tolls_amount >= 0 AND improvement_surcharge >= 0
+  AND total_amount >= 0 AND congestion_surcharge >= 0 AND Airport_fee >= 0"""
+
+_VENDOR = "CASE VendorID WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'VeriFone Inc.' END"
+_RATECODE = (
+    "CASE RatecodeID WHEN 1 THEN 'Standard rate' WHEN 2 THEN 'JFK' WHEN 3 THEN 'Newark' "
+    "WHEN 4 THEN 'Nassau or Westchester' WHEN 5 THEN 'Negotiated fare' WHEN 6 THEN 'Group ride' END"
+)
+_PAYMENT = (
+    "CASE WHEN payment_type IS NULL THEN NULL WHEN payment_type NOT BETWEEN 1 AND 6 THEN 'Unknown' "
+    "ELSE CASE payment_type WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge' "
+    "WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip' END END"
+)
+_KEY = (
+    "sha256(concat_ws('||', " + _VENDOR + ", strftime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S'), "
+    "CAST(PULocationID AS VARCHAR), strftime(tpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S'), "
+    "CAST(DOLocationID AS VARCHAR), CAST(passenger_count AS VARCHAR), "
+    "CAST(CAST(total_amount AS FLOAT) AS VARCHAR)))"
+)
+
+# Valid raw rows projected to the 20 fact columns plus source_month (= m).
+_FACT_PROJECTION = f"""{_KEY} AS trip_key, {_VENDOR} AS vendor,
+  tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+  CAST(passenger_count AS INTEGER) AS passenger_count, CAST(trip_distance AS FLOAT) AS trip_distance,
+  (epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime)) / 60.0 AS trip_duration,
+  PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id,
+  {_RATECODE} AS ratecode, {_PAYMENT} AS payment_type,
+  CAST(fare_amount AS FLOAT) AS fare_amount, CAST(extra AS FLOAT) AS extra, CAST(mta_tax AS FLOAT) AS mta_tax,
+  CAST(improvement_surcharge AS FLOAT) AS improvement_surcharge, CAST(tip_amount AS FLOAT) AS tip_amount,
+  CAST(tolls_amount AS FLOAT) AS tolls_amount, CAST(total_amount AS FLOAT) AS total_amount,
+  CAST(congestion_surcharge AS FLOAT) AS congestion_surcharge, CAST(Airport_fee AS FLOAT) AS airport_fee,
+  m AS source_month"""
+
+# Clean trips of every file month: rows de-duplicated within their file month.
+CLEAN_BACKFILL_SQL = f"""SELECT {_FACT_PROJECTION}
+FROM (SELECT DISTINCT {_FILE_MONTH} AS m, {_RAW} FROM taxi_trips) d
+WHERE m BETWEEN DATE '2023-10-01' AND DATE '2024-03-01' AND {_VALID}"""
+
+# Clean trips of the January 2024 file.
+CLEAN_TRIPS_MONTH_SQL = f"""SELECT {_FACT_PROJECTION}
+FROM (SELECT DISTINCT DATE '2024-01-01' AS m, {_RAW} FROM taxi_trips
+      WHERE source_file = 'yellow_tripdata_2024-01.parquet') d
+WHERE {_VALID}"""
+
+# As above, also dropping raw rows with a NULL field.
+CLEAN_TRIPS_DROP_NULLS_SQL = (
+    CLEAN_TRIPS_MONTH_SQL
+    + "\n  AND "
+    + " AND ".join(f"{c.strip()} IS NOT NULL" for c in _RAW.split(","))
+)
+
+# Warehouse fact: each delivery cleaned on its own; per trip key, the rows of the
+# latest delivery that carried it.
+WAREHOUSE_FACT_SQL = f"""SELECT trip_key, vendor, pickup_datetime, dropoff_datetime, passenger_count,
+  trip_distance, trip_duration, pickup_location_id, dropoff_location_id, ratecode, payment_type,
+  fare_amount, extra, mta_tax, improvement_surcharge, tip_amount, tolls_amount, total_amount,
+  congestion_surcharge, airport_fee
+FROM (SELECT *, max(landed_at) OVER (PARTITION BY trip_key) AS last_landed
+      FROM (SELECT landed_at, {_FACT_PROJECTION}
+            FROM (SELECT DISTINCT source_file, landed_at, {_FILE_MONTH} AS m, {_RAW} FROM taxi_trips) d
+            WHERE {_VALID}) c) k
+WHERE landed_at = last_landed"""
+
+FILTER_VALID_TRIPS_SQL = f"""SELECT * EXCLUDE (m)
+FROM (SELECT *, DATE '2024-01-01' AS m FROM taxi_trips WHERE source_file = 'yellow_tripdata_2024-01.parquet') t
+WHERE {_VALID}"""
+
+DECODE_TRIP_CODES_SQL = f"""SELECT source_file, landed_at, VendorID, RatecodeID, payment_type,
+  {_VENDOR} AS vendor, {_RATECODE} AS ratecode, {_PAYMENT} AS payment_label
+FROM taxi_trips"""
+
+TRIP_SURROGATE_KEY_SQL = f"""SELECT source_file, landed_at, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+  PULocationID, DOLocationID, passenger_count, total_amount, {_KEY} AS trip_key
+FROM (SELECT *, {_FILE_MONTH} AS m FROM taxi_trips) t
+WHERE {_VALID}"""
+
+_DIM = """WITH z AS (SELECT DISTINCT LocationID, Borough, Zone, service_zone FROM zone_lookup
+           WHERE LocationID IS NOT NULL AND Borough IS NOT NULL AND Zone IS NOT NULL AND service_zone IS NOT NULL),
+dim AS (SELECT CAST(z.LocationID AS INTEGER) AS location_id, z.Borough AS borough, z.Zone AS zone
+        FROM z JOIN (SELECT DISTINCT LocationID, borough, zone, Shape_Leng, Shape_Area, geometry FROM zone_shapes) g
+        ON z.LocationID = g.LocationID AND z.Borough = g.borough AND z.Zone = g.zone)"""
+
+PAYMENT_COUNT_PER_TYPE_SQL = f"""SELECT payment_type, count(*) AS count FROM ({WAREHOUSE_FACT_SQL}) f GROUP BY payment_type"""
+
+TOTAL_REVENUE_PER_DAY_SQL = f"""SELECT dayname(pickup_datetime) AS day,
+  round_even(sum(CAST(total_amount AS DOUBLE)), 2) AS total_revenue
+FROM ({WAREHOUSE_FACT_SQL}) f GROUP BY 1"""
+
+TOTAL_TIPS_PER_2_HOURS_SQL = f"""SELECT CAST(b * 2 AS VARCHAR) || ' - ' || CAST(b * 2 + 2 AS VARCHAR) AS time_range,
+  count(*) AS count
+FROM (SELECT CAST(floor(hour(pickup_datetime) / 2) AS INTEGER) AS b FROM ({WAREHOUSE_FACT_SQL}) f
+      WHERE tip_amount > 0) t
+GROUP BY b"""
+
+TOTAL_TRIP_PER_DAY_AND_HOUR_SQL = f"""SELECT dayname(pickup_datetime) AS day, CAST(hour(pickup_datetime) AS INTEGER) AS hour,
+  count(*) AS trip_count
+FROM ({WAREHOUSE_FACT_SQL}) f GROUP BY 1, 2"""
+
+PICKUP_ZONE_COUNT_SQL = f"""{_DIM}
+SELECT dim.zone, count(*) AS count
+FROM ({WAREHOUSE_FACT_SQL}) f JOIN dim ON f.pickup_location_id = dim.location_id
+GROUP BY dim.zone"""
+
+CLEAN_ZONE_LOOKUP_SQL = """SELECT CAST(LocationID AS INTEGER) AS location_id, Borough AS borough, Zone AS zone
+FROM (SELECT DISTINCT LocationID, Borough, Zone, service_zone FROM zone_lookup) z
+WHERE LocationID IS NOT NULL AND Borough IS NOT NULL AND Zone IS NOT NULL AND service_zone IS NOT NULL"""
+
+TRIP_STAGE_COUNTS_SQL = f"""WITH g AS (
+  SELECT {_FILE_MONTH} AS m, {_RAW}, count(*) AS copies FROM taxi_trips GROUP BY ALL)
+SELECT m AS source_month, sum(copies) AS raw_rows, count(*) AS deduped_rows,
+  count(*) FILTER (WHERE {" AND ".join(f"{c.strip()} IS NOT NULL" for c in _RAW.split(","))}) AS no_null_rows,
+  count(*) FILTER (WHERE {_VALID}) AS valid_rows,
+  count(*) FILTER (WHERE {_VALID}) AS clean_rows
+FROM g GROUP BY m"""
+
+REVENUE_BY_MONTH_AND_ZONE_SQL = f"""SELECT source_month, pickup_location_id, count(*) AS trips,
+  round_even(sum(CAST(total_amount AS DOUBLE)), 2) AS revenue,
+  round_even(sum(CAST(tip_amount AS DOUBLE)), 2) AS tips,
+  avg(CAST(trip_distance AS DOUBLE)) AS avg_distance
+FROM ({CLEAN_BACKFILL_SQL}) c GROUP BY 1, 2"""
+
+DAILY_TRIP_COUNTS_SQL = f"""SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips,
+  sum(passenger_count) AS passengers, round_even(sum(CAST(total_amount AS DOUBLE)), 2) AS revenue
+FROM ({CLEAN_BACKFILL_SQL}) c GROUP BY 1"""
+
+VENDOR_MONTHLY_SUMMARY_SQL = f"""SELECT source_month, vendor, count(*) AS trips,
+  round_even(sum(CAST(total_amount AS DOUBLE)), 2) AS revenue, avg(trip_duration) AS avg_duration,
+  avg(CASE WHEN payment_type = 'Cash' THEN 1.0 ELSE 0.0 END) AS cash_share
+FROM ({CLEAN_BACKFILL_SQL}) c GROUP BY 1, 2"""
+
+FARE_PER_MILE_BY_RATECODE_SQL = f"""SELECT ratecode, count(*) AS trips,
+  count(*) FILTER (WHERE trip_distance = 0) AS zero_distance_trips,
+  sum(CAST(fare_amount AS DOUBLE)) FILTER (WHERE trip_distance > 0)
+    / sum(CAST(trip_distance AS DOUBLE)) FILTER (WHERE trip_distance > 0) AS fare_per_mile,
+  avg(CAST(fare_amount AS DOUBLE)) AS avg_fare
+FROM ({CLEAN_BACKFILL_SQL}) c GROUP BY 1"""
+
+TRIP_DURATION_QUANTILES_SQL = f"""SELECT pickup_location_id, count(*) AS trips,
+  percentile_disc(0.5) WITHIN GROUP (ORDER BY trip_duration) AS median_minutes,
+  percentile_disc(0.9) WITHIN GROUP (ORDER BY trip_duration) AS p90_minutes
+FROM ({CLEAN_BACKFILL_SQL}) c WHERE pickup_location_id IS NOT NULL GROUP BY 1"""
+
+BUSIEST_HOUR_PER_ZONE_SQL = f"""WITH h AS (
+  SELECT pickup_location_id, CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS n
+  FROM ({CLEAN_BACKFILL_SQL}) c WHERE pickup_location_id IS NOT NULL GROUP BY 1, 2)
+SELECT pickup_location_id, arg_max(hour, n * 100 - hour) AS busiest_hour, max(n) AS trips_in_hour,
+  sum(n) AS trips_total
+FROM h GROUP BY 1"""
+
+TOP_ROUTES_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY trips DESC, pickup_location_id, dropoff_location_id) AS INTEGER) AS rank,
+  pickup_location_id, dropoff_location_id, trips, avg_duration, avg_total
+FROM (SELECT pickup_location_id, dropoff_location_id, count(*) AS trips, avg(trip_duration) AS avg_duration,
+        avg(CAST(total_amount AS DOUBLE)) AS avg_total
+      FROM ({CLEAN_BACKFILL_SQL}) c
+      WHERE pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL GROUP BY 1, 2) r
+ORDER BY trips DESC, pickup_location_id, dropoff_location_id LIMIT 20"""
+
+LATE_TRIP_ROWS_SQL = f"""SELECT source_file, {_FILE_MONTH} AS file_month,
+  CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month,
+  tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, total_amount
+FROM (SELECT DISTINCT source_file, {_RAW} FROM taxi_trips) d
+WHERE CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) <> {_FILE_MONTH}"""
