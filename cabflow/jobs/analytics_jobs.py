@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.jobs.inputs import raw_trips, zone_lookup, zone_shapes
 from cabflow.jobs.trips import clean_backfill_frame, dim_frame, warehouse_fact_frame
-from cabflow.operators import analytics, geo, quality, zones
+from cabflow.operators import analytics, approx, geo, quality, zones
 from cabflow.schemas import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH
 
 
@@ -123,3 +123,19 @@ def zone_dimension_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     z = zones.clean_zone_lookup(zone_lookup(spark, data_dir), ordered=False)
     g = zones.clean_zone_geometry(zone_shapes(spark, data_dir), ordered=False)
     return zones.zone_dimension_gaps(z, g)
+
+
+def approx_distinct_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_trip_keys(clean_backfill_frame(spark, data_dir))
+
+
+def approx_fare_quantiles_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_fare_quantiles_per_zone(clean_backfill_frame(spark, data_dir))
+
+
+def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_routes(clean_backfill_frame(spark, data_dir))
+
+
+def sample_trips_per_month(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    return approx.sample_rows(clean_backfill_frame(spark, data_dir), fraction, seed)
