@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.jobs.inputs import raw_trips, zone_lookup, zone_shapes
 from cabflow.jobs.trips import clean_backfill_frame, dim_frame, warehouse_fact_frame
-from cabflow.operators import analytics, approx, geo, quality, zones
+from cabflow.operators import analytics, approx, geo, graph, quality, zones
 from cabflow.schemas import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH
 
 
@@ -139,3 +139,15 @@ def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_trips_per_month(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     return approx.sample_rows(clean_backfill_frame(spark, data_dir), fraction, seed)
+
+
+def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.pagerank(graph.trip_edges(clean_backfill_frame(spark, data_dir)))
+
+
+def zone_trip_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.connected_components(graph.trip_edges(clean_backfill_frame(spark, data_dir)))
+
+
+def zone_hops_from_airport(spark: SparkSession, data_dir: str, source: int = 132) -> DataFrame:
+    return graph.hops_from(graph.trip_edges(clean_backfill_frame(spark, data_dir)), source)
