@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.jobs.inputs import raw_trips, zone_lookup, zone_shapes
 from cabflow.jobs.trips import clean_backfill_frame, dim_frame, warehouse_fact_frame
-from cabflow.operators import analytics, approx, geo, graph, quality, zones
+from cabflow.operators import analytics, approx, geo, graph, models, quality, zones
 from cabflow.schemas import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH
 
 
@@ -151,3 +151,23 @@ def zone_trip_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_hops_from_airport(spark: SparkSession, data_dir: str, source: int = 132) -> DataFrame:
     return graph.hops_from(graph.trip_edges(clean_backfill_frame(spark, data_dir)), source)
+
+
+def tip_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.tip_amount_model(clean_backfill_frame(spark, data_dir))
+
+
+def fare_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.fare_estimate_model(clean_backfill_frame(spark, data_dir))
+
+
+def cash_payment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.cash_payment_classifier(clean_backfill_frame(spark, data_dir))
+
+
+def zone_hour_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.zone_hour_demand_forecast(clean_backfill_frame(spark, data_dir))
+
+
+def zone_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.zone_kmeans_clusters(clean_backfill_frame(spark, data_dir), dim_frame(spark, data_dir))
