@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Monthly trip files are named yellow_tripdata_YYYY-MM.parquet.
-FILE_MONTH_PATTERN = r"(\d{4}-\d{2})\.[A-Za-z0-9]+$"
+# Monthly trip files are named <kind>_tripdata_YYYY-MM.parquet.
+FILE_SUFFIX = ".parquet"
 
 
 def file_month(source_file: Column) -> Column:
-    """First day of the month named in a landed file name, as a DATE (NULL if absent)."""
-    ym = F.regexp_extract(source_file, FILE_MONTH_PATTERN, 1)
-    return F.when(ym != "", F.to_date(F.concat(ym, F.lit("-01")), "yyyy-MM-dd"))
+    """First day of the month named in a landed file name, as a DATE (NULL if the
+    name does not end in 'YYYY-MM.parquet').
+
+    Fixed-position string functions, not a regular expression: the month is
+    derived for every raw row, and the rules compare against it several times.
+    """
+    ym = F.substring(source_file, -(7 + len(FILE_SUFFIX)), 7)
+    return F.when(source_file.endswith(FILE_SUFFIX), F.try_to_date(ym, "yyyy-MM"))
 
 
 def month_end(month: Column) -> Column:

@@ -1,8 +1,9 @@
 """Approximate aggregates and reproducible sampling over clean trips.
 
-* Distinct keys: HyperLogLog++ (``approx_count_distinct``) at a relative standard
-  deviation of 0.25%, so a 2% error bound is eight deviations away. The sketch
-  merges map-side; each group holds a fixed-size register array.
+* Distinct keys: a HyperLogLog sketch (``hll_sketch_agg``, Apache DataSketches)
+  with 2^18 registers: relative standard error about 0.2%, so a 2% bound is ten
+  deviations away. Sketches merge map-side; each group holds a fixed 128 KB
+  register array whatever its size.
 * Quantiles: ``percentile_approx`` (a mergeable quantile summary) with accuracy
   10,000, i.e. a rank error of at most n / 10,000.
 * Heavy routes: pairs of zone ids form a bounded key space (zones squared), so
@@ -18,14 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DISTINCT_RSD = 0.0025
+DISTINCT_LG_K = 18
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_trip_keys(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_trip_keys(clean: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     return clean.groupBy("source_month").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.approx_count_distinct("trip_key", rsd).cast("double").alias("approx_keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("trip_key", lg_k)).cast("double").alias("approx_keys"),
     )
 
 

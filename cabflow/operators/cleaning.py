@@ -241,7 +241,10 @@ def clean_trips(
         rows = rows.repartitionByRange(n, *order)
         deduped = rows.dropDuplicates(keys).sortWithinPartitions(*order)
     else:
-        deduped = rows.dropDuplicates(keys)
+        # Nearly every row is distinct, so a map-side partial aggregate would not
+        # shrink the data: shuffle on the keys first, then de-duplicate.
+        n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        deduped = rows.repartition(n, *keys).dropDuplicates(keys)
     if month is not None:
         deduped = deduped.withColumn("source_month", month_literal(month))
     return to_fact_shape(deduped, [c for c in scope if c != "source_month"])
