@@ -16,18 +16,28 @@ def float_text(col: Column) -> Column:
     notation below 1e-3 and from 1e7 up ("1.0E7"); those cases are expanded here
     with string functions so the whole key stays JVM-side.
     """
-    s = col.cast("float").cast("string")
+    f = col.cast("float")
+    s = f.cast("string")
     mant = F.substring_index(s, "E", 1)
     exp = F.substring_index(s, "E", -1).try_cast("int")
     sign = F.when(mant.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     digits = F.regexp_replace(mant, r"[-.]", "")
-    n_int = exp + F.lit(1)
-    # Scientific from 1e7 up: integral digits, zero-padded, then any fraction.
-    big = F.when(
-        F.length(digits) <= n_int,
-        F.concat(F.rpad(digits, n_int, "0"), F.lit(".0")),
-    ).otherwise(F.concat(F.left(digits, n_int), F.lit("."), F.right(digits, F.length(digits) - n_int)))
-    # Scientific below 1e-3: zeros after the point, then the significant digits.
+    # From 1e7 up a float is a whole number. Java's digits are not always the
+    # shortest there, so take the fewest significant digits (1 to 9) whose
+    # rounding reads back as the same float.
+    mag = F.floor(F.log10(F.abs(f.cast("double"))))
+    candidates = []
+    for k in range(1, 10):
+        unit = F.pow(F.lit(10.0), mag - F.lit(k - 1))
+        r = F.round(f.cast("double") / unit) * unit
+        candidates.append(F.when(r.cast("float") == f, r))
+    shortest = F.coalesce(*candidates).try_cast("decimal(38,0)").cast("string")
+    java_big = F.when(
+        F.length(digits) <= exp + F.lit(1),
+        F.concat(F.rpad(digits, exp + F.lit(1), "0"), F.lit(".0")),
+    ).otherwise(F.concat(F.left(digits, exp + F.lit(1)), F.lit("."), F.right(digits, F.length(digits) - exp - F.lit(1))))
+    big = F.coalesce(F.concat(F.regexp_replace(shortest, "-", ""), F.lit(".0")), java_big)
+    # Below 1e-3: zeros after the point, then the significant digits.
     trimmed = F.regexp_replace(digits, "0+$", "")
     small = F.concat(F.lit("0."), F.lpad(trimmed, F.length(trimmed) - exp - F.lit(1), "0"))
     plain = F.concat(sign, F.when(exp >= 0, big).otherwise(small))
