@@ -10,7 +10,18 @@ from cabflow.session import join, use_utc
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with the session pinned to UTC."""
     use_utc(spark)
-    return spark.read.parquet(join(data_dir, f"{name}.parquet"))
+    return spread(spark.read.parquet(join(data_dir, f"{name}.parquet")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when its files give fewer splits than
+    cores (one small file with one row group). Per-row work before the first
+    shuffle (rules, trip keys) then runs on every core; a scan of many files is
+    left as it is, so large inputs pay nothing."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:

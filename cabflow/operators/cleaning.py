@@ -172,8 +172,9 @@ def to_fact_shape(valid: DataFrame, extra: list[str] | tuple[str, ...] = ()) ->
     """Project valid raw rows (with source_month) into the 21 clean columns, plus
     any ``extra`` columns carried through unchanged."""
     f = F.col
+    key = f("trip_key") if "trip_key" in valid.columns else raw_trip_key()
     return valid.select(
-        raw_trip_key().alias("trip_key"),
+        key.alias("trip_key"),
         vendor_label(f("VendorID")).alias("vendor"),
         utc_instant(f("tpep_pickup_datetime")).alias("pickup_datetime"),
         utc_instant(f("tpep_dropoff_datetime")).alias("dropoff_datetime"),
@@ -242,9 +243,13 @@ def clean_trips(
         deduped = rows.dropDuplicates(keys).sortWithinPartitions(*order)
     else:
         # Nearly every row is distinct, so a map-side partial aggregate would not
-        # shrink the data: shuffle on the keys first, then de-duplicate.
+        # shrink the data: shuffle first, then de-duplicate. The shuffle is on the
+        # trip key (a function of the raw columns, so adding it to the keys
+        # changes nothing): consumers keyed on trip_key -- the latest-delivery
+        # window, upserts, duplicate-key counts -- then need no second shuffle.
         n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        deduped = rows.repartition(n, *keys).dropDuplicates(keys)
+        rows = rows.withColumn("trip_key", raw_trip_key())
+        deduped = rows.repartition(n, "trip_key").dropDuplicates([*keys, "trip_key"])
     if month is not None:
         deduped = deduped.withColumn("source_month", month_literal(month))
     return to_fact_shape(deduped, [c for c in scope if c != "source_month"])
