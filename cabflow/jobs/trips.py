@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cabflow.jobs.inputs import raw_trips, zone_lookup, zone_shapes
 from cabflow.operators import cleaning, loads, reports, zones
 from cabflow.schemas import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH
+from cabflow.session import shared_dir
 
 DEFAULT_MONTH = "2024-01-01"
 
@@ -67,10 +68,15 @@ def warehouse_fact_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location dimension built from the zone lookup and the zone shapes."""
+    """The location dimension built from the zone lookup and the zone shapes.
+
+    It is checkpointed (to the shared checkpoint folder): the geometry work runs
+    once, and the size check before a broadcast join counts stored rows.
+    """
     z = zones.clean_zone_lookup(zone_lookup(spark, data_dir), ordered=False)
     g = zones.clean_zone_geometry(zone_shapes(spark, data_dir), ordered=False)
-    return zones.dim_locations(z, g)
+    shared_dir(spark)
+    return zones.dim_locations(z, g).checkpoint(eager=True)
 
 
 def payment_count_per_type(spark: SparkSession, data_dir: str) -> DataFrame:

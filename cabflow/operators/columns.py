@@ -1,0 +1,36 @@
+"""Column-shape operators: select, drop, cast, rename, NULL-row removal.
+
+Each is one projection (or filter) that Catalyst merges with its neighbours, so
+chaining them costs nothing at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def select_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Keep and order the listed columns."""
+    return df.select(*cols)
+
+
+def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    return df.drop(*cols)
+
+
+def cast_columns(df: DataFrame, types: dict[str, T.DataType | str], strict: bool = False) -> DataFrame:
+    """Cast the named columns; unknown columns pass through. Non-strict casts turn
+    unparsable values into NULL (``try_cast``); strict casts raise."""
+    exprs = {c: (F.col(c).cast(t) if strict else F.col(c).try_cast(t)) for c, t in types.items()}
+    return df.withColumns(exprs)
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    return df.withColumnsRenamed(mapping)
+
+
+def drop_null_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Drop rows with a NULL in any of ``cols`` (default every column)."""
+    return df.na.drop("any", subset=cols)

@@ -173,6 +173,19 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, partition_col:
         remove(spark, old)
 
 
+def create_table(spark: SparkSession, table: str, schema, partition_col: str | None = None) -> None:
+    """Create an empty typed table if the folder is missing (one empty data file
+    carries the schema)."""
+    if exists(spark, table):
+        return
+    empty = spark.createDataFrame([], schema)
+    if partition_col:
+        fs, p = _path(spark, table)
+        fs.mkdirs(p)
+        return
+    empty.coalesce(1).write.mode("overwrite").parquet(table)
+
+
 def append_table(df: DataFrame, table: str, columns: list[str] | None = None, partition_col: str | None = None) -> None:
     """Append ``df`` projected onto ``columns`` (all when empty); existing files are untouched."""
     out = df.select(*columns) if columns else df
