@@ -42,6 +42,7 @@ def clean_trips_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_M
     table = monthly.table_path(root, monthly.CLEAN_TABLE)
     m = monthly.month_range(month, month)
     lake.replace_partitions(spark, clean, table, "source_month", m)
+    lake.record_output(spark, table, "clean_yellow_taxi_trips", f"source_month={m[0].isoformat()}")
     stored = lake.scan_partition(spark, table, "source_month", m[0]).select(*CLEAN_COLUMNS)
     return stored.orderBy("pickup_datetime")
 

@@ -81,7 +81,10 @@ def publish_fact_month(spark: SparkSession, clean_month: DataFrame, lake_root: s
     """Replace month M of the published fact with ``clean_month``; an empty frame
     clears the month. Other months are untouched."""
     table = table_path(lake_root, FACT_TABLE)
-    lake.replace_partitions(spark, clean_month, table, "source_month", [dt.date.fromisoformat(month[:10])])
+    m = dt.date.fromisoformat(month[:10])
+    lake.replace_partitions(spark, clean_month, table, "source_month", [m])
+    if lake.exists(spark, lake.partition_dir(table, "source_month", m)):
+        lake.record_output(spark, table, "fact_trips", f"source_month={m.isoformat()}")
 
 
 def backfill_trip_months(

@@ -149,8 +149,8 @@ def replace_partitions(
     finally:
         remove(spark, staged)
         remove(spark, run_trash)
-    _drop_empty(spark, f"{table.rstrip('/')}/{STAGING}")
-    _drop_empty(spark, f"{table.rstrip('/')}/{TRASH}")
+    drop_empty(spark, f"{table.rstrip('/')}/{STAGING}")
+    drop_empty(spark, f"{table.rstrip('/')}/{TRASH}")
 
 
 def replace_table(spark: SparkSession, df: DataFrame, table: str, partition_col: str | None = None) -> None:
@@ -195,7 +195,7 @@ def append_table(df: DataFrame, table: str, columns: list[str] | None = None, pa
     writer.parquet(table)
 
 
-def _drop_empty(spark: SparkSession, path: str) -> None:
+def drop_empty(spark: SparkSession, path: str) -> None:
     fs, p = _path(spark, path)
     if fs.exists(p) and len(fs.listStatus(p)) == 0:
         fs.delete(p, False)
@@ -204,6 +204,20 @@ def _drop_empty(spark: SparkSession, path: str) -> None:
 # -- summaries ----------------------------------------------------------------
 
 
+def record_output(spark: SparkSession, table: str, name: str, part: str | None = None) -> None:
+    """Record a written table's row count and column names in a small JSON file
+    under ``<table>/_runs/`` (hidden from readers of the table)."""
+    import json
+
+    df = spark.read.parquet(table)
+    if part is not None:
+        col, value = part.split("=", 1)
+        df = df.where(F.col(col).cast("string") == value)
+    rows = df.count()
+    path = f"{table.rstrip('/')}/_runs/{name}{'-' + part if part else ''}.json"
+    write_text(spark, path, json.dumps({"table": name, "partition": part, "row_count": rows, "columns": df.columns}))
+
+
 def table_summary(spark: SparkSession, table: str, name: str) -> DataFrame:
     """Row count, column names (partition columns last, as stored) and the size of
     the stored data files in MB (10^6 bytes), computed by one Spark job over the
