@@ -261,11 +261,12 @@ def unmatched_pickup_trips(clean: DataFrame, dim: DataFrame) -> DataFrame:
 def duplicate_trip_keys(clean: DataFrame) -> DataFrame:
     """Keys on two or more rows, with their row count and distinct-row count.
 
-    Rows are hash-partitioned on trip_key once; both aggregates (per distinct row,
-    then per key) reuse that partitioning, so there is a single shuffle.
+    Two aggregates: per distinct row, then per key. Clean trips come
+    hash-partitioned on trip_key (see ``cleaning.clean_trips``), which satisfies
+    both groupings, so neither adds a shuffle.
     """
     cols = clean.columns
-    per_row = clean.repartition("trip_key").groupBy(*cols).agg(_count().alias("n"))
+    per_row = clean.groupBy(*cols).agg(_count().alias("n"))
     return (
         per_row.groupBy("trip_key")
         .agg(F.sum("n").cast("bigint").alias("rows"), _count().cast("bigint").alias("distinct_rows"))

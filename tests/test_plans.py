@@ -28,9 +28,16 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     assert "landed_at" not in p.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_duplicate_keys_single_shuffle(spark, sf0001):
+def test_duplicate_keys_reuse_the_trip_key_partitioning(spark, sf0001):
     from cabflow.operators import analytics
 
     clean = trips.clean_backfill_frame(spark, sf0001)
     base = plan(clean).count("Exchange")
-    assert plan(analytics.duplicate_trip_keys(clean)).count("Exchange") == base + 1
+    assert plan(analytics.duplicate_trip_keys(clean)).count("Exchange") == base
+
+
+def test_latest_delivery_window_reuses_the_trip_key_partitioning(spark, sf0001):
+    p = plan(trips.warehouse_fact_frame(spark, sf0001))
+    # The scan spread (small single-file input) plus one shuffle on the trip key.
+    assert p.count("Exchange hashpartitioning(trip_key") == 1
+    assert "Exchange hashpartitioning(" in p and p.count("Exchange") <= 2
