@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cabflow.jobs import analytics_jobs, reference_sql as R, trips
+from cabflow.jobs import analytics_jobs, sql_statements as R, trips
 from tests.compare import assert_same_rows, duck
 
 CASES = [
