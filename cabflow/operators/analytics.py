@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cabflow.functions import round_money
 from cabflow.operators.joins import maybe_broadcast
 from cabflow.operators.zones import location_names
+from cabflow.session import materialize
 
 
 def _count() -> Column:
@@ -177,8 +178,8 @@ def zone_month_growth(clean: DataFrame, first_month: str, last_month: str) -> Da
     """Pickups per (id, month) for every id with a trip and every month of the range,
     zero-filled, with the previous month's count and the relative change."""
     with_id = clean.where(F.col("pickup_location_id").isNotNull())
-    counts = with_id.groupBy("pickup_location_id", "source_month").agg(_count().alias("trips"))
-    ids = with_id.select("pickup_location_id").distinct()
+    counts = materialize(with_id.groupBy("pickup_location_id", "source_month").agg(_count().alias("trips")))
+    ids = counts.select("pickup_location_id").distinct()
     months = F.sequence(F.to_date(F.lit(first_month)), F.to_date(F.lit(last_month)), F.expr("interval 1 month"))
     grid = ids.select("pickup_location_id", F.explode(months).alias("source_month"))
     filled = grid.join(counts, ["pickup_location_id", "source_month"], "left").select(
@@ -205,7 +206,7 @@ def rolling_7day_trips(clean: DataFrame, days: int = 7) -> DataFrame:
     The trailing total is an aggregate, not a global window: each day's count is
     sent to the ``days`` dates whose window contains it and summed there.
     """
-    daily = clean.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(_count().alias("n"))
+    daily = materialize(clean.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(_count().alias("n")))
     bounds = daily.agg(F.min("pickup_date").alias("lo"), F.max("pickup_date").alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("pickup_date"))
     spread = daily.select(

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.session import materialize
+
 DISTINCT_LG_K = 18
 QUANTILE_ACCURACY = 10_000
 
@@ -43,8 +45,8 @@ def approx_fare_quantiles_per_zone(clean: DataFrame, accuracy: int = QUANTILE_AC
 def approx_top_routes(clean: DataFrame, share: float = 0.01) -> DataFrame:
     """Pairs carrying at least ``share`` of the trips with both ids known."""
     pairs = clean.where(F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull())
-    counts = pairs.groupBy("pickup_location_id", "dropoff_location_id").agg(F.count(F.lit(1)).alias("c"))
-    total = pairs.agg(F.count(F.lit(1)).alias("t")).first()["t"]
+    counts = materialize(pairs.groupBy("pickup_location_id", "dropoff_location_id").agg(F.count(F.lit(1)).alias("c")))
+    total = counts.agg(F.sum("c").alias("t")).first()["t"] or 0
     return counts.where(F.col("c") >= F.lit(share * total)).select(
         "pickup_location_id", "dropoff_location_id", F.col("c").cast("double").alias("est_trips")
     )

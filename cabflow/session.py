@@ -37,6 +37,14 @@ def shared_dir(spark: SparkSession) -> str:
     return jsc.getCheckpointDir().get()
 
 
+def materialize(df):
+    """Write a (small, aggregated) frame to the shared checkpoint folder and read it
+    back: later uses read the stored rows instead of recomputing its input, and
+    the lineage is cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     base = shared_dir(spark).rstrip("/")
@@ -52,4 +60,4 @@ def join(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts if p)
 
 
-__all__ = ["join", "local_path", "new_work_dir", "shared_dir", "use_utc"]
+__all__ = ["join", "local_path", "materialize", "new_work_dir", "shared_dir", "use_utc"]
