@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cabflow.session import join, use_utc
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_scan: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with the session pinned to UTC."""
     use_utc(spark)
-    return spread(spark.read.parquet(join(data_dir, f"{name}.parquet")))
+    df = spark.read.parquet(join(data_dir, f"{name}.parquet"))
+    return spread(df) if spread_scan else df
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "taxi_trips")
+    return read_table(spark, data_dir, "taxi_trips", spread_scan=True)
 
 
 def zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,4 +38,4 @@ def zone_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trip_csv_lines")
+    return read_table(spark, data_dir, "trip_csv_lines", spread_scan=True)

@@ -53,19 +53,28 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     """
     links = edges.where(F.col("src") != F.col("dst"))
     out_w = links.groupBy("src").agg(F.sum("w").alias("w_out"))
-    trans = _cut(links.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")))
     nodes = _cut(graph_nodes(edges))
-    bc = _node_hint(nodes)
-    z = _cut(nodes.select("id", F.lit(1.0 / (1.0 - damping)).alias("z")))
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A zero-weight self entry per node makes every node appear in each round's
+    # aggregate. The transition rows are stored hash-partitioned by source and
+    # each round's z comes out hash-partitioned by node, so a round's join needs
+    # no exchange: one round is one shuffle (the grouping by destination), and a
+    # batch of rounds runs as one job.
+    trans = _cut(
+        links.join(out_w, "src")
+        .select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
+        .unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p")))
+        .repartition(n, "src")
+    )
+    z = _cut(nodes.select("id", F.lit(1.0 / (1.0 - damping)).alias("z")).repartition(n, "id"))
     rounds = 0
     while rounds < max_rounds:
         prev = z
         for _ in range(check_every):
-            contrib = trans.join(bc(z), trans["src"] == z["id"]).groupBy("dst").agg(
-                F.sum(F.col("z") * F.col("p")).alias("s")
-            )
-            z = nodes.join(bc(contrib), nodes["id"] == contrib["dst"], "left").select(
-                "id", (F.lit(1.0) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("z")
+            z = (
+                trans.join(z, trans["src"] == z["id"])
+                .groupBy(F.col("dst").alias("id"))
+                .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.col("z") * F.col("p"))).alias("z"))
             )
         z = _cut(z)
         rounds += check_every
