@@ -237,9 +237,10 @@ def clean_trips(
         rows = rows.where(no_nulls())
     keys = [*scope, *RAW_COLUMNS]
     if ordered:
-        n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         order = [c for c in ("source_month",) if c in scope] + ["tpep_pickup_datetime"]
-        rows = rows.repartitionByRange(n, *order)
+        # Without an explicit count the partitions follow spark.sql.shuffle.partitions
+        # and adaptive execution may coalesce them.
+        rows = rows.repartitionByRange(num_partitions, *order) if num_partitions else rows.repartitionByRange(*order)
         deduped = rows.dropDuplicates(keys).sortWithinPartitions(*order)
     else:
         # Nearly every row is distinct, so a map-side partial aggregate would not
@@ -247,9 +248,9 @@ def clean_trips(
         # trip key (a function of the raw columns, so adding it to the keys
         # changes nothing): consumers keyed on trip_key -- the latest-delivery
         # window, upserts, duplicate-key counts -- then need no second shuffle.
-        n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows = rows.withColumn("trip_key", raw_trip_key())
-        deduped = rows.repartition(n, "trip_key").dropDuplicates([*keys, "trip_key"])
+        shuffled = rows.repartition(num_partitions, "trip_key") if num_partitions else rows.repartition("trip_key")
+        deduped = shuffled.dropDuplicates([*keys, "trip_key"])
     if month is not None:
         deduped = deduped.withColumn("source_month", month_literal(month))
     return to_fact_shape(deduped, [c for c in scope if c != "source_month"])
