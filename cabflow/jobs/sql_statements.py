@@ -187,3 +187,59 @@ LATE_TRIP_ROWS_SQL = f"""SELECT source_file, {_FILE_MONTH} AS file_month,
   tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, total_amount
 FROM (SELECT DISTINCT source_file, {_RAW} FROM taxi_trips) d
 WHERE CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) <> {_FILE_MONTH}"""
+
+MONTHLY_QUALITY_PROFILE_SQL = f"""WITH t AS (SELECT {_FILE_MONTH} AS m, * FROM taxi_trips),
+d AS (SELECT m, count(*) AS distinct_rows FROM (SELECT DISTINCT m, {_RAW} FROM t) x GROUP BY m)
+SELECT t.m AS source_month, count(*) AS rows, count(*) - any_value(d.distinct_rows) AS repeated_rows,
+  count(*) FILTER (WHERE passenger_count IS NULL) AS null_passenger_count,
+  count(*) FILTER (WHERE PULocationID IS NULL) AS null_pickup_location,
+  count(*) FILTER (WHERE payment_type IS NULL) AS null_payment_type,
+  count(*) FILTER (WHERE total_amount < 0) AS refund_rows,
+  count(*) FILTER (WHERE VendorID IS NULL OR VendorID NOT BETWEEN 1 AND 2) AS bad_vendor,
+  count(*) FILTER (WHERE RatecodeID IS NOT NULL AND RatecodeID NOT BETWEEN 1 AND 6) AS bad_ratecode,
+  count(*) FILTER (WHERE payment_type IS NOT NULL AND payment_type NOT BETWEEN 1 AND 6) AS bad_payment,
+  count(*) FILTER (WHERE CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) IS DISTINCT FROM t.m) AS late_rows
+FROM t JOIN d ON t.m = d.m
+GROUP BY t.m"""
+
+REJECTED_TRIP_ROWS_SQL = f"""SELECT m AS source_month,
+  CASE WHEN NOT coalesce(VendorID BETWEEN 1 AND 2, false) THEN 'vendor'
+       WHEN NOT coalesce(RatecodeID BETWEEN 1 AND 6, false) THEN 'ratecode'
+       WHEN NOT coalesce(tpep_pickup_datetime >= m AND tpep_pickup_datetime < m + INTERVAL 1 MONTH, false) THEN 'pickup_window'
+       WHEN NOT coalesce(tpep_dropoff_datetime >= m AND tpep_dropoff_datetime < m + INTERVAL 1 MONTH, false) THEN 'dropoff_window'
+       ELSE 'negative_or_null' END AS reason,
+  {_RAW}
+FROM (SELECT DISTINCT {_FILE_MONTH} AS m, {_RAW} FROM taxi_trips) d
+WHERE NOT coalesce({_VALID}, false)"""
+
+TIP_RATE_BY_HOUR_AND_PAYMENT_SQL = f"""SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, payment_type, count(*) AS trips,
+  count(*) FILTER (WHERE tip_amount > 0) AS tipped_trips,
+  CAST(count(*) FILTER (WHERE tip_amount > 0) AS DOUBLE) / count(*) AS tip_share,
+  avg(CASE WHEN fare_amount > 0 THEN 100.0 * CAST(tip_amount AS DOUBLE) / CAST(fare_amount AS DOUBLE) END) AS avg_tip_pct
+FROM ({CLEAN_BACKFILL_SQL}) c GROUP BY 1, 2"""
+
+AIRPORT_TRIP_SUMMARY_SQL = f"""SELECT source_month, pickup_location_id, count(*) AS trips,
+  count(*) FILTER (WHERE ratecode = 'JFK') AS flat_fare_trips,
+  avg(CAST(total_amount AS DOUBLE)) AS avg_total,
+  round_even(sum(CAST(airport_fee AS DOUBLE)), 2) AS airport_fees
+FROM ({CLEAN_BACKFILL_SQL}) c
+WHERE pickup_location_id IN (SELECT LocationID FROM zone_lookup WHERE service_zone = 'Airports')
+GROUP BY 1, 2"""
+
+DUPLICATE_TRIP_KEYS_SQL = f"""SELECT trip_key, sum(n) AS rows, count(*) AS distinct_rows
+FROM (SELECT *, count(*) AS n FROM ({CLEAN_BACKFILL_SQL}) c GROUP BY ALL) g
+GROUP BY trip_key HAVING sum(n) >= 2"""
+
+REDELIVERY_CHANGES_SQL = f"""WITH r AS (SELECT source_file, landed_at, {_RAW} FROM taxi_trips),
+firsts AS (SELECT source_file, min(landed_at) AS first_landed FROM r GROUP BY 1),
+m AS (SELECT r.*,
+        min(landed_at) OVER (PARTITION BY source_file, {_RAW}) AS first_seen,
+        min(landed_at) OVER (PARTITION BY source_file, {", ".join(c.strip() for c in _RAW.split(",") if c.strip() not in ("tip_amount", "total_amount"))}) AS first_like
+      FROM r)
+SELECT m.source_file, m.landed_at, count(*) AS rows,
+  count(*) FILTER (WHERE first_seen < m.landed_at) AS repeated_rows,
+  count(*) - count(*) FILTER (WHERE first_seen < m.landed_at) AS new_rows,
+  count(*) FILTER (WHERE NOT first_seen < m.landed_at AND first_like < m.landed_at) AS corrected_rows
+FROM m JOIN firsts f ON m.source_file = f.source_file
+WHERE m.landed_at > f.first_landed
+GROUP BY 1, 2"""

@@ -30,6 +30,12 @@ CASES = [
     ("busiest_hour_per_zone", analytics_jobs.busiest_hour_per_zone, R.BUSIEST_HOUR_PER_ZONE_SQL),
     ("top_routes", analytics_jobs.top_routes, R.TOP_ROUTES_SQL),
     ("late_trip_rows", analytics_jobs.late_trip_rows, R.LATE_TRIP_ROWS_SQL),
+    ("monthly_quality_profile", analytics_jobs.monthly_quality_profile, R.MONTHLY_QUALITY_PROFILE_SQL),
+    ("rejected_trip_rows", analytics_jobs.rejected_trip_rows, R.REJECTED_TRIP_ROWS_SQL),
+    ("tip_rate_by_hour_and_payment", analytics_jobs.tip_rate_by_hour_and_payment, R.TIP_RATE_BY_HOUR_AND_PAYMENT_SQL),
+    ("airport_trip_summary", analytics_jobs.airport_trip_summary, R.AIRPORT_TRIP_SUMMARY_SQL),
+    ("duplicate_trip_keys", analytics_jobs.duplicate_trip_keys, R.DUPLICATE_TRIP_KEYS_SQL),
+    ("redelivery_changes", analytics_jobs.redelivery_changes, R.REDELIVERY_CHANGES_SQL),
 ]
 
 
