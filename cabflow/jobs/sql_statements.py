@@ -134,7 +134,7 @@ WHERE LocationID IS NOT NULL AND Borough IS NOT NULL AND Zone IS NOT NULL AND se
 
 TRIP_STAGE_COUNTS_SQL = f"""WITH g AS (
   SELECT {_FILE_MONTH} AS m, {_RAW}, count(*) AS copies FROM taxi_trips GROUP BY ALL)
-SELECT m AS source_month, sum(copies) AS raw_rows, count(*) AS deduped_rows,
+SELECT m AS source_month, CAST(sum(copies) AS BIGINT) AS raw_rows, count(*) AS deduped_rows,
   count(*) FILTER (WHERE {" AND ".join(f"{c.strip()} IS NOT NULL" for c in _RAW.split(","))}) AS no_null_rows,
   count(*) FILTER (WHERE {_VALID}) AS valid_rows,
   count(*) FILTER (WHERE {_VALID}) AS clean_rows
@@ -147,7 +147,7 @@ REVENUE_BY_MONTH_AND_ZONE_SQL = f"""SELECT source_month, pickup_location_id, cou
 FROM ({CLEAN_BACKFILL_SQL}) c GROUP BY 1, 2"""
 
 DAILY_TRIP_COUNTS_SQL = f"""SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips,
-  sum(passenger_count) AS passengers, round_even(sum(CAST(total_amount AS DOUBLE)), 2) AS revenue
+  CAST(sum(passenger_count) AS BIGINT) AS passengers, round_even(sum(CAST(total_amount AS DOUBLE)), 2) AS revenue
 FROM ({CLEAN_BACKFILL_SQL}) c GROUP BY 1"""
 
 VENDOR_MONTHLY_SUMMARY_SQL = f"""SELECT source_month, vendor, count(*) AS trips,
@@ -171,7 +171,7 @@ BUSIEST_HOUR_PER_ZONE_SQL = f"""WITH h AS (
   SELECT pickup_location_id, CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS n
   FROM ({CLEAN_BACKFILL_SQL}) c WHERE pickup_location_id IS NOT NULL GROUP BY 1, 2)
 SELECT pickup_location_id, arg_max(hour, n * 100 - hour) AS busiest_hour, max(n) AS trips_in_hour,
-  sum(n) AS trips_total
+  CAST(sum(n) AS BIGINT) AS trips_total
 FROM h GROUP BY 1"""
 
 TOP_ROUTES_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY trips DESC, pickup_location_id, dropoff_location_id) AS INTEGER) AS rank,
@@ -226,7 +226,7 @@ FROM ({CLEAN_BACKFILL_SQL}) c
 WHERE pickup_location_id IN (SELECT LocationID FROM zone_lookup WHERE service_zone = 'Airports')
 GROUP BY 1, 2"""
 
-DUPLICATE_TRIP_KEYS_SQL = f"""SELECT trip_key, sum(n) AS rows, count(*) AS distinct_rows
+DUPLICATE_TRIP_KEYS_SQL = f"""SELECT trip_key, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows
 FROM (SELECT *, count(*) AS n FROM ({CLEAN_BACKFILL_SQL}) c GROUP BY ALL) g
 GROUP BY trip_key HAVING sum(n) >= 2"""
 
