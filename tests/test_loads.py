@@ -99,3 +99,15 @@ def test_trip_stage_count_laws(spark, sf0001):
     for r in quality.trip_stage_counts(inputs.raw_trips(spark, sf0001)).collect():
         assert r.raw_rows >= r.deduped_rows >= r.valid_rows == r.clean_rows
         assert r.deduped_rows >= r.no_null_rows
+
+
+def test_month_manifest(spark):
+    rows = monthly.month_manifest(spark, "2023-11-01", "2024-02-01").collect()
+    assert [r.source_month for r in rows] == monthly.month_range("2023-11-01", "2024-02-01")
+    assert [r.file_name for r in rows] == [
+        "yellow_tripdata_2023-11.parquet",
+        "yellow_tripdata_2023-12.parquet",
+        "yellow_tripdata_2024-01.parquet",
+        "yellow_tripdata_2024-02.parquet",
+    ]
+    assert rows[1].month_end == dt.date(2024, 1, 1)
