@@ -34,16 +34,29 @@ def delivery_rows(raw: DataFrame, month: str, landed_at: dt.datetime | None = No
 
 def land_delivery(spark: SparkSession, rows: DataFrame, lake_root: str, month: str) -> None:
     """Put one delivery's rows in the raw month partition, keeping the month's other
-    deliveries and replacing any earlier copy of this one."""
+    deliveries and replacing any earlier copy of this one.
+
+    A new delivery is appended as new files in the month's folder (files appear
+    when the write job commits), so landing costs the delivery's size, not the
+    month's. Only when the delivery is already present (a rerun, or a job that
+    died while committing) is the month rewritten, without the old copy.
+    """
     m = dt.date.fromisoformat(month[:10])
     table = monthly.table_path(lake_root, monthly.RAW_TABLE)
+    folder = lake.partition_dir(table, "source_month", m)
     tagged = rows.withColumn("source_month", F.lit(m))
-    if lake.exists(spark, lake.partition_dir(table, "source_month", m)):
-        current = lake.scan_partition(spark, table, "source_month", m)
-        landed = rows.select("source_file", "landed_at").distinct()
-        kept = current.join(landed, ["source_file", "landed_at"], "left_anti")
-        tagged = kept.unionByName(tagged)
-    lake.replace_partitions(spark, tagged, table, "source_month", [m])
+    if not lake.exists(spark, folder):
+        lake.replace_partitions(spark, tagged, table, "source_month", [m])
+        return
+    current = lake.scan_partition(spark, table, "source_month", m)
+    # One row per delivery of this month's file: a handful, safe to broadcast.
+    landed = rows.select("source_file", "landed_at").distinct()
+    present = current.join(F.broadcast(landed), ["source_file", "landed_at"], "left_semi").limit(1).count() > 0
+    if present:
+        kept = current.join(F.broadcast(landed), ["source_file", "landed_at"], "left_anti")
+        lake.replace_partitions(spark, kept.unionByName(tagged), table, "source_month", [m])
+    else:
+        rows.write.mode("append").parquet(folder)
 
 
 def load_delivery(
