@@ -111,3 +111,20 @@ def test_month_manifest(spark):
         "yellow_tripdata_2024-02.parquet",
     ]
     assert rows[1].month_end == dt.date(2024, 1, 1)
+
+
+def test_delivery_landing_and_rerun(spark, tmp_dir):
+    from cabflow.plans import loading
+    from tests.rows import raw_frame, raw_row
+
+    first = dt.datetime(2021, 2, 20)
+    later = dt.datetime(2021, 3, 5)
+    rows = [raw_row(1, "00:15:56", "00:25:56", 1, 1.5, 1, "N", 130 + i, 205, 1, 12.0, 0.5, 2.0, 15.3, 0.0,
+                    landed_at=first if i < 3 else later) for i in range(5)]
+    raw = raw_frame(spark, rows)
+    wh = os.path.join(tmp_dir, "wh")
+    for landed in (first, later, later, first):
+        loading.load_delivery(spark, raw, "2021-01-01", tmp_dir, wh, landed)
+    landed_rows = spark.read.parquet(monthly.table_path(tmp_dir, monthly.RAW_TABLE)).drop("source_month")
+    assert landed_rows.exceptAll(raw).count() == 0 and raw.exceptAll(landed_rows).count() == 0
+    assert warehouse.read_fact(spark, wh).count() == 5
