@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm.tables import id_or_lowest, read, real_id, with_row_key
+from cabflow.llm.tables import id_or_lowest, read, real_id, stored, with_row_key
 from cabflow.session import new_work_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -111,7 +111,8 @@ def drop_repeated_lines(
         line_hashes(with_row_key(batch), min_chars).write.parquet(path)
         runs.add(spark.read.parquet(path))
     lines = spark.read.parquet(f"{root}/lines").drop("batch")
-    repeated = runs.keys().where(F.col("_docs") >= min_docs)
+    # Stored, so that the join reads both sides as they are and can split the rows of a hot line.
+    repeated = stored(runs.keys().where(F.col("_docs") >= min_docs), "repeated-lines")
     dropped = (
         lines.join(repeated, KEY)
         .where(F.col("_id") < F.col("_keeper"))
