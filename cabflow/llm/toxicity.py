@@ -51,8 +51,8 @@ def learn(training: DataFrame) -> PipelineModel | None:
         return None
     chosen = informative({r[0]: r[2].toArray() for r in by_label}, {r[0]: r[1] for r in by_label})
     slicer = VectorSlicer(inputCol="terms", outputCol="features", indices=chosen)
-    machine = FMClassifier(factorSize=2, maxIter=150, stepSize=0.1, tol=0.0, seed=7)
-    features = stored(slicer.transform(rows).select("features", "label").coalesce(2), "toxicity-features")
+    machine = FMClassifier(factorSize=2, maxIter=60, stepSize=0.25, tol=0.0, seed=7)
+    features = stored(slicer.transform(rows).select("features", "label").coalesce(1), "toxicity-features")
     model = machine.fit(features.cache())
     features.unpersist()
     return PipelineModel([words, hashed, slicer, model])
