@@ -1,0 +1,44 @@
+"""Connected components of a large graph, without collecting links or nodes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cabflow.session import materialize
+
+
+def _point_to_smallest(links: DataFrame, larger: bool) -> DataFrame:
+    """One half-round over ``src`` > ``dst`` links: every node gets the smallest node around it
+    and hands it to its larger neighbours, or to its smaller ones and itself."""
+    around = links.select(F.col("src").alias("node"), F.col("dst").alias("near"))
+    if larger:
+        around = around.union(links.select(F.col("dst").alias("node"), F.col("src").alias("near")))
+    smallest = around.groupBy("node").agg(F.least("node", F.min("near")).alias("low"))
+    joined = around.join(smallest, "node")
+    if larger:
+        out = joined.where("near > node").select(F.col("near").alias("src"), F.col("low").alias("dst"))
+    else:
+        out = joined.select(F.col("near").alias("src"), F.col("low").alias("dst"))
+        out = out.union(smallest.select(F.col("node").alias("src"), F.col("low").alias("dst")))
+    return out.where("src <> dst").distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node of ``links`` (``src``,
+    ``dst``) that has a link to another node.
+
+    Alternates pointing larger and smaller neighbours to the smallest node nearby until the
+    links are stars, which takes few rounds even for long chains; every round is stored."""
+    found = materialize(
+        links.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    )
+    digest = None
+    while True:
+        found = materialize(_point_to_smallest(_point_to_smallest(found, True), False))
+        seen = tuple(found.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(src, dst))"), F.sum(F.hash("src", "dst"))).first())
+        if seen == digest:
+            break
+        digest = seen
+    roots = found.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+    return found.select(F.col("src").alias("node"), F.col("dst").alias("component")).union(roots)
