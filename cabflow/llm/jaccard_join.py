@@ -28,7 +28,7 @@ from cabflow.llm.tables import read, real_id, stored, with_row_key
 
 #: Upper ends of the size bands grow by this factor; blocks per band exceed d by BLOCK_RESERVE.
 BAND_GROWTH = 1.5
-BLOCK_RESERVE = 1.25
+BLOCK_RESERVE = 1.15
 
 
 def band_edges(percent: int) -> np.ndarray:
@@ -44,9 +44,9 @@ def most_different(size: int, percent: int) -> int:
     return size * (100 - percent) // percent
 
 
-def block_keys(shingles: np.ndarray, band: int, edges: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """Keys of the sketch's blocks that are not all zero, and the number of blocks. A block's
-    bits are held as the XOR of one random code per flipped position."""
+def block_keys(shingles: np.ndarray, band: int, edges: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of the sketch's blocks that are not all zero. A block's bits are held as the XOR of
+    one random code per flipped position."""
     blocks = int(BLOCK_RESERVE * (most_different(int(edges[band + 1]) - 1, percent) + 1)) + 1
     codes = mix(shingles + np.uint64(band))
     place = codes % np.uint64(blocks)
@@ -54,66 +54,82 @@ def block_keys(shingles: np.ndarray, band: int, edges: np.ndarray, percent: int)
     place = place[order]
     first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
     bits = np.bitwise_xor.reduceat(mix(codes[order]), first)
-    return mix(bits + mix(place[first] + np.uint64(band << 40))), blocks
+    return mix(bits + mix(place[first] + np.uint64(band << 40)))
 
 
 def sketch(shingles: np.ndarray, edges: np.ndarray, percent: int) -> tuple[list[np.ndarray], list[int]]:
     """For each band in which a set (sorted, distinct) can meet partners: its block keys, and how
-    many of the rarest it has to offer there. Blocks that are all zero count as the most common;
-    if a set needs them, a key that such sets share stands for them."""
+    many of them, the most common ones, it need not offer there. Blocks that are all zero count
+    as the most common; if a set needs them, a key that such sets share stands for them."""
     size = len(shingles)
     different = most_different(size, percent)
     if not different:
         return [], []
     band = int(np.searchsorted(edges, size, "right")) - 1
-    keys, offers = [], []
+    keys, spare = [], []
     for b in (band, band + 1)[: 1 + (size * 100 >= percent * int(edges[band + 1]))]:
-        own, _ = block_keys(shingles, b, edges, percent)
+        own = block_keys(shingles, b, edges, percent)
         if len(own) <= different:
             own = np.append(own, mix(np.array([b], np.uint64)))
         keys.append(own)
-        offers.append(different + 1)
-    return keys, offers
+        spare.append(max(0, len(own) - different - 1))
+    return keys, spare
 
 
-SKETCHES = "_id bigint, _hash bigint, _size int, _set bigint, _bands array<struct<keys array<bigint>, offer int>>"
-
-
-def nested(keys: list[list[np.ndarray]], offers: list[list[int]]) -> pa.Array:
+def nested(keys: list[list[np.ndarray]], spare: list[list[int]]) -> pa.Array:
     """The sketches of many sets as one Arrow column."""
     flat = [k for own in keys for k in own]
     values = np.concatenate([np.empty(0, np.uint64), *flat]).view(np.int64)
     lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, flat)]), pa.int32()), pa.array(values))
-    blocks = pa.StructArray.from_arrays([lists, pa.array([n for own in offers for n in own], pa.int32())], ["keys", "offer"])
+    blocks = pa.StructArray.from_arrays([lists, pa.array([n for own in spare for n in own], pa.int32())], ["keys", "spare"])
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), blocks)
 
 
+def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+    """Set size and digest of every row; ``docs`` comes from ``with_row_key``. A set's digest
+    names it from here on; 0 stands for no words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in chunks(batches, "_text"):
+            sets = distinct_shingles(texts, words)
+            columns = [part.column("_id"), part.column("_hash"), pa.array([len(own) for own in sets], pa.int32()), digests(sets)]
+            yield pa.RecordBatch.from_arrays(columns, ["_id", "_hash", "size", "node"])
+
+    return docs.mapInArrow(run, "_id bigint, _hash bigint, size int, node bigint")
+
+
 def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Set size, set digest and block keys of every row; ``docs`` comes from ``with_row_key``.
-    A set's digest names it from here on; 0 stands for no words."""
+    """Block keys of every row in each of its bands. They are not stored with the sets: hashing
+    the texts again costs less than keeping and moving them would."""
     edges = band_edges(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in chunks(batches, "_text"):
-            hashes, begins = word_hashes(texts)
-            sets = [np.unique(shingle_hashes(hashes[a:b], words)) for a, b in zip(begins, begins[1:], strict=False)]
-            digests = np.array([np.bitwise_xor.reduce(mix(own)) for own in sets], np.uint64).view(np.int64)
-            keys, offers = zip(*(sketch(own, edges, percent) for own in sets), strict=True)
-            columns = [part.column("_id"), part.column("_hash"), pa.array([len(own) for own in sets], pa.int32()), pa.array(digests)]
-            yield pa.RecordBatch.from_arrays([*columns, nested(keys, offers)], ["_id", "_hash", "_size", "_set", "_bands"])
+        for _, texts in chunks(batches, "_text"):
+            sets = distinct_shingles(texts, words)
+            keys, spare = zip(*(sketch(own, edges, percent) for own in sets), strict=True)
+            yield pa.RecordBatch.from_arrays([digests(sets), nested(keys, spare)], ["node", "bands"])
+
+    return docs.select("_text").mapInArrow(run, "node bigint, bands array<struct<keys array<bigint>, spare int>>")
+
 
-    return docs.mapInArrow(run, SKETCHES)
+def distinct_shingles(texts: list[bytes], words: int) -> list[np.ndarray]:
+    hashes, begins = word_hashes(texts)
+    return [np.unique(shingle_hashes(hashes[a:b], words)) for a, b in zip(begins, begins[1:], strict=False)]
 
 
-def meetings(sets: DataFrame) -> DataFrame:
-    """``key``, ``node``, ``size``: the sets that meet on each of their rarest shared blocks."""
-    band = sets.select("node", "size", F.posexplode("_bands").alias("band", "blocks"))
-    keys = band.select("node", "size", "band", F.col("blocks.offer").alias("offer"), F.size("blocks.keys").alias("own"), F.explode("blocks.keys").alias("key"))
+def digests(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array(np.array([np.bitwise_xor.reduce(mix(own)) for own in sets], np.uint64).view(np.int64))
+
+
+def meetings(bands: DataFrame) -> DataFrame:
+    """``key`` and ``node``: the sets that meet on each of their rarest shared blocks."""
+    sets = bands.where(F.size("bands") > 0).groupBy("node").agg(F.first("bands").alias("bands"))
+    band = sets.select("node", F.posexplode("bands").alias("band", "blocks"))
+    keys = band.select("node", "band", F.col("blocks.spare").alias("spare"), F.explode("blocks.keys").alias("key"))
     shared = keys.withColumn("seen", F.count(F.lit(1)).over(W.partitionBy("key"))).where("seen > 1")
-    # Blocks that nobody else has are the rarest, so they take up offers first.
-    by_set = W.partitionBy("node", "band")
-    ranked = shared.withColumn("rank", F.row_number().over(by_set.orderBy("seen", "key")) + F.col("own") - F.count(F.lit(1)).over(by_set))
-    return ranked.where("rank <= offer").select("key", "node", "size")
+    # Blocks that nobody else has are the rarest, so the spare ones are the last of the shared.
+    rank = F.row_number().over(W.partitionBy("node", "band").orderBy(F.desc("seen"), F.desc("key")))
+    return shared.withColumn("rank", rank).where("rank > spare").select("key", "node")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -178,27 +194,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shingle. Rows without words link with nothing. Repeated rows link like other equal texts; a
     null id counts as the smallest id."""
     keyed = with_row_key(docs)
-    rows = stored(sketches(keyed, words, percent), "sketches")
-    sets = (
-        rows.where("_size > 0")
-        .groupBy(F.col("_set").alias("node"))
-        .agg(F.min(F.struct("_id", "_hash")).alias("row"), F.first("_size").alias("size"), F.first("_bands").alias("_bands"))
-    )
-    met = stored(meetings(sets), "meetings")
-    shown = sets.select("node", "row.*").join(met.select("node").distinct(), "node")
+    rows = stored(shingle_sets(keyed, words), "shingle-sets")
+    sets = rows.where("size > 0").groupBy("node").agg(F.min(F.struct("_id", "_hash")).alias("row"), F.first("size").alias("size"))
+    found = stored(meetings(sketches(keyed, words, percent)), "meetings")
+    shown = stored(sets.join(found.select("node").distinct(), "node").select("node", "size", "row.*"), "met-sets")
+    met = found.join(shown.select("node", "size"), "node")
     texts = stored(keyed.join(shown, ["_id", "_hash"]).dropDuplicates(["node"]).select("node", "_text"), "met-texts")
     _, components = links_of(met, texts, words, percent)
     joined = stored(
-        rows.select("_id", "_size", F.col("_set").alias("node"))
-        .join(components, "node", "left")
-        .select("_id", "_size", F.coalesce("component", "node").alias("component")),
+        rows.join(components, "node", "left")
+        .select("_id", "size", F.coalesce("component", "node").alias("component")),
         "components",
     )
-    smallest = joined.where("_size > 0").groupBy("component").agg(F.min("_id").alias("smallest"))
+    smallest = joined.where("size > 0").groupBy("component").agg(F.min("_id").alias("smallest"))
     return joined.join(smallest, "component", "left").select(
         "_id",
-        F.col("_size").cast("bigint").alias("n_shingles"),
-        F.when(F.col("_size") == 0, F.col("_id")).otherwise(F.col("smallest")).alias("component_id"),
+        F.col("size").cast("bigint").alias("n_shingles"),
+        F.when(F.col("size") == 0, F.col("_id")).otherwise(F.col("smallest")).alias("component_id"),
     )
 
 
