@@ -186,8 +186,9 @@ def links_of(met: DataFrame, texts: DataFrame, words: int, percent: int) -> tupl
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``_id``, ``n_shingles`` (size of the set of ``words``-word shingles) and ``component_id``
-    (smallest id reachable over links) for every row of ``docs``.
+    """``_id``, ``_hash``, ``n_shingles`` (size of the set of ``words``-word shingles),
+    ``component_id`` (smallest id reachable over links) and ``is_first`` (whether the row stands
+    for its component) for every row of ``docs``.
 
     Two rows link if their sets share ``percent`` hundredths of their union or more. Words are
     separated by ASCII white space, A-Z count as lower case; a text of fewer words has one
@@ -203,14 +204,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     _, components = links_of(met, texts, words, percent)
     joined = stored(
         rows.join(components, "node", "left")
-        .select("_id", "size", F.coalesce("component", "node").alias("component")),
+        .select("_id", "_hash", "size", F.coalesce("component", "node").alias("component")),
         "components",
     )
-    smallest = joined.where("size > 0").groupBy("component").agg(F.min("_id").alias("smallest"))
+    smallest = joined.where("size > 0").groupBy("component").agg(F.min(F.struct("_id", "_hash")).alias("smallest"))
+    alone = F.col("size") == 0
     return joined.join(smallest, "component", "left").select(
         "_id",
+        "_hash",
         F.col("size").cast("bigint").alias("n_shingles"),
-        F.when(F.col("size") == 0, F.col("_id")).otherwise(F.col("smallest")).alias("component_id"),
+        F.when(alone, F.col("_id")).otherwise(F.col("smallest._id")).alias("component_id"),
+        (alone | (F.struct("_id", "_hash") == F.col("smallest"))).alias("is_first"),
     )
 
 

@@ -90,10 +90,10 @@ def id_ranges(docs: DataFrame, parts: int) -> list[DataFrame]:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batches: int = 4, fanout: int = 3
+    docs: DataFrame, *carried: Column, min_chars: int = 20, min_docs: int = 3, batches: int = 4, fanout: int = 3
 ) -> DataFrame:
-    """Per row of ``docs``: ``_id``, ``_hash``, ``_lines`` (count before), ``_dropped`` and the
-    remaining text ``_kept``.
+    """Per row of ``docs``: ``_id``, ``_hash``, ``_lines`` (count before), ``_dropped``, the
+    remaining text ``_kept`` and the ``carried`` columns.
 
     A line goes if its key has ``min_chars`` code points or more, ``min_docs`` documents hold
     it, and a document with a larger id holds it too. The corpus is indexed in ``batches``
@@ -104,7 +104,7 @@ def drop_repeated_lines(
     """
     spark = docs.sparkSession
     root = new_work_dir(spark, "lines")
-    rows = with_row_key(docs)
+    rows = with_row_key(docs, *carried)
     runs = LineRuns(spark, f"{root}/runs", fanout)
     for k, batch in enumerate(id_ranges(docs, batches)):
         path = f"{root}/lines/batch={k}"
@@ -127,6 +127,7 @@ def drop_repeated_lines(
         F.size(split).cast("bigint").alias("_lines"),
         F.coalesce(F.size("_drop"), F.lit(0)).cast("bigint").alias("_dropped"),
         F.when(F.col("_drop").isNull(), F.col("_text")).otherwise(F.array_join(kept, "\n")).alias("_kept"),
+        *(c for c in rows.columns if c not in ("_id", "_hash", "_text")),
     )
 
 

@@ -27,13 +27,15 @@ def id_or_lowest(doc_id: Column) -> Column:
     return F.coalesce(doc_id.cast("bigint"), F.lit(NO_ID))
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` reduced to ``_id``, ``_hash`` and ``_text``. Id and text hash together name a
-    row, so ids that repeat with other texts stay apart; fully equal rows share their result."""
+def with_row_key(docs: DataFrame, *carried: Column) -> DataFrame:
+    """``docs`` reduced to ``_id``, ``_hash``, ``_text`` and the ``carried`` columns. Id and text
+    hash together name a row, so ids that repeat with other texts stay apart; fully equal rows
+    share their result."""
     return docs.select(
         id_or_lowest(F.col("doc_id")).alias("_id"),
         F.xxhash64(F.col("text")).alias("_hash"),
         F.coalesce(F.col("text"), F.lit("")).alias("_text"),
+        *carried,
     )
 
 

@@ -40,6 +40,10 @@ def brute_force(rows, n, percent):
     return {d: (len(s), find(d)) for d, s in sets.items()}
 
 
+def by_id(classes):
+    return {r["_id"]: (r["n_shingles"], r["component_id"]) for r in classes.collect()}
+
+
 def test_all_documents_equal_brute_force(spark, sf001):
     want = brute_force([(r["doc_id"], r["text"]) for r in table(sf001, "documents")], 4, 85)
     assert {r[0]: tuple(r[1:]) for r in similarity_classes(spark, sf001).collect()} == want
@@ -58,17 +62,17 @@ def test_edited_copies_of_all_sizes(spark, seed, percent):
                     copy[rng.randrange(len(copy))] = f"w{rng.randrange(10**6)}"
                 texts.append(" ".join(copy[rng.randrange(2) :]))
     rng.shuffle(texts)
-    found = {r[0]: tuple(r[1:]) for r in near_duplicates(documents(spark, texts), 1, percent).collect()}
+    found = by_id(near_duplicates(documents(spark, texts), 1, percent))
     assert found == brute_force(enumerate(texts), 1, percent)
 
 
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "A few Words", "a few words", "a few  words\n"]
     docs = with_clashing_columns(documents(spark, texts))
-    found = {r[0]: tuple(r[1:]) for r in near_duplicates(docs).collect()}
+    found = by_id(near_duplicates(docs))
     assert found == brute_force(enumerate(texts), 5, 80)
-    twice = near_duplicates(docs.union(docs)).collect()
-    assert len(twice) == 2 * len(texts) and {r[0]: tuple(r[1:]) for r in twice} == found
+    twice = near_duplicates(docs.union(docs))
+    assert twice.count() == 2 * len(texts) and by_id(twice) == found
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
