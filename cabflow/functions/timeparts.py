@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Monthly trip files are named <kind>_tripdata_YYYY-MM.parquet.
+# Monthly files of yellow trips are named yellow_tripdata_YYYY-MM.parquet; files of other kinds
+# have other columns and rules.
+FILE_PREFIX = "yellow_tripdata_"
 FILE_SUFFIX = ".parquet"
 
 
 def file_month(source_file: Column) -> Column:
     """First day of the month named in a landed file name, as a DATE (NULL if the
-    name does not end in 'YYYY-MM.parquet').
+    name is not that of a yellow trip file).
 
     Fixed-position string functions, not a regular expression: the month is
     derived for every raw row, and the rules compare against it several times.
     """
     ym = F.substring(source_file, -(7 + len(FILE_SUFFIX)), 7)
-    return F.when(source_file.endswith(FILE_SUFFIX), F.try_to_date(ym, "yyyy-MM"))
+    size = len(FILE_PREFIX) + 7 + len(FILE_SUFFIX)
+    yellow = source_file.startswith(FILE_PREFIX) & source_file.endswith(FILE_SUFFIX) & (F.length(source_file) == size)
+    return F.when(yellow, F.try_to_date(ym, "yyyy-MM"))
 
 
 def month_end(month: Column) -> Column:

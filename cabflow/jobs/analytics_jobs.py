@@ -97,8 +97,9 @@ def rejected_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from cabflow.sources import lake
 
     table = f"{new_work_dir(spark, 'lake')}/quarantine/yellow_taxi_trips"
-    lake.replace_table(spark, quality.rejected_trip_rows(raw_trips(spark, data_dir)), table, "source_month")
-    return spark.read.parquet(table).select(
+    rejected = quality.rejected_trip_rows(raw_trips(spark, data_dir))
+    lake.replace_table(spark, rejected, table, "source_month")
+    return spark.read.schema(rejected.schema).parquet(table).select(
         "source_month", "reason", *[c for c in quality.RAW_COLUMNS]
     )
 

@@ -54,27 +54,25 @@ def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.read_clean_fact(spark, lay.fact)
 
 
-def _aggregate_over_clean(spark: SparkSession, data_dir: str, build, name: str) -> tuple[StreamLayout, str]:
+def _tallied(spark: SparkSession, data_dir: str, build, keys: list[str]) -> DataFrame:
     lay = StreamLayout(spark)
-    changes = f"{lay.out}/{name}"
+    tally = f"{lay.out}/tally"
 
-    def agg_run():
-        return S.start_update_stream(build(S.clean_fact_stream(spark, lay.fact)), changes, f"{lay.checkpoints}/{name}")
+    def run():
+        return S.start_clean_stream(spark, lay.landing, lay.fact, lay.seen, f"{lay.checkpoints}/clean", {tally: build})
 
-    replay_deliveries(spark, raw_trips(spark, data_dir), lay.landing, [_clean_run(spark, lay), agg_run])
-    return lay, changes
+    replay_deliveries(spark, raw_trips(spark, data_dir), lay.landing, [run])
+    return S.summed(spark, tally, keys)
 
 
 def stream_zone_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, changes = _aggregate_over_clean(spark, data_dir, S.zone_hour_counts, "zone_hour_counts")
-    return S.current_values(spark, changes, ["pickup_location_id", "window_start"]).select(
-        "pickup_location_id", "window_start", "window_end", "trips"
-    )
+    """Pickups per zone and hour after the whole table has streamed in."""
+    return _tallied(spark, data_dir, S.zone_hour_counts, ["pickup_location_id", "window_start", "window_end"])
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, changes = _aggregate_over_clean(spark, data_dir, S.daily_revenue_running, "daily_revenue")
-    return S.finish_daily_revenue(S.current_values(spark, changes, ["pickup_date"]))
+    """Trips and revenue per pickup date after the whole table has streamed in."""
+    return S.finish_daily_revenue(_tallied(spark, data_dir, S.daily_revenue_running, ["pickup_date"]))
 
 
 def stream_late_rows_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions import round_money
-from cabflow.operators.joins import maybe_broadcast
 from cabflow.operators.zones import location_names
 from cabflow.session import materialize
 
@@ -41,8 +40,8 @@ def borough_of_ids(dim: DataFrame) -> DataFrame:
 
 def borough_flow_matrix(clean: DataFrame, dim: DataFrame) -> DataFrame:
     boroughs = borough_of_ids(dim)
-    pu = maybe_broadcast(boroughs.select(F.col("location_id").alias("pu_id"), F.col("borough").alias("pickup_borough")))
-    do = maybe_broadcast(boroughs.select(F.col("location_id").alias("do_id"), F.col("borough").alias("dropoff_borough")))
+    pu = boroughs.select(F.col("location_id").alias("pu_id"), F.col("borough").alias("pickup_borough"))
+    do = boroughs.select(F.col("location_id").alias("do_id"), F.col("borough").alias("dropoff_borough"))
     trips = clean.select("pickup_location_id", "dropoff_location_id", "total_amount")
     joined = trips.join(pu, trips["pickup_location_id"] == pu["pu_id"], "left").join(
         do, trips["dropoff_location_id"] == do["do_id"], "left"
@@ -105,7 +104,7 @@ def airport_ids(zone_lookup: DataFrame) -> DataFrame:
 
 
 def airport_trip_summary(clean: DataFrame, zone_lookup: DataFrame) -> DataFrame:
-    ids = maybe_broadcast(airport_ids(zone_lookup))
+    ids = airport_ids(zone_lookup)
     at_airports = clean.join(ids, clean["pickup_location_id"] == ids["location_id"], "left_semi")
     return at_airports.groupBy("source_month", "pickup_location_id").agg(
         _count().alias("trips"),
@@ -122,7 +121,7 @@ def top_pickup_zones_per_borough(clean: DataFrame, dim: DataFrame, k: int = 5) -
         .agg(_count().alias("trips"))
         .withColumnRenamed("pickup_location_id", "location_id")
     )
-    named = counts.join(maybe_broadcast(location_names(dim)), "location_id")
+    named = counts.join(location_names(dim), "location_id")
     w = Window.partitionBy("borough").orderBy(F.desc("trips"), F.asc("location_id"))
     return (
         named.withColumn("rank", F.row_number().over(w))
@@ -252,7 +251,7 @@ def vendor_monthly_summary(clean: DataFrame) -> DataFrame:
 
 
 def unmatched_pickup_trips(clean: DataFrame, dim: DataFrame) -> DataFrame:
-    ids = maybe_broadcast(dim.select("location_id").distinct())
+    ids = dim.select("location_id").distinct()
     unmatched = clean.join(ids, clean["pickup_location_id"] == ids["location_id"], "left_anti")
     return unmatched.groupBy("pickup_location_id").agg(
         _count().alias("trips"), round_money(_dsum("total_amount")).alias("revenue")
@@ -278,7 +277,7 @@ def duplicate_trip_keys(clean: DataFrame) -> DataFrame:
 def trips_with_zone_names(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Every fact row with pickup and dropoff borough and zone names; an unmatched
     side gets NULLs; an id with two dimension rows repeats the trip."""
-    names = maybe_broadcast(dim.select("location_id", "borough", "zone"))
+    names = dim.select("location_id", "borough", "zone")
     pu = names.select(
         F.col("location_id").alias("_pu"), F.col("borough").alias("pickup_borough"), F.col("zone").alias("pickup_zone")
     )

@@ -132,11 +132,6 @@ def rows_of_month_file(raw: DataFrame, month: str | dt.date) -> DataFrame:
     return raw.where(F.col("source_file") == F.lit(file_name_for_month(month)))
 
 
-def dedup_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Remove rows equal in ``cols`` (default every column)."""
-    return df.dropDuplicates(cols) if cols else df.dropDuplicates()
-
-
 def decode_trip_codes(raw: DataFrame) -> DataFrame:
     """Raw codes with their labels; payment codes outside 1..6 read as 'Unknown'."""
     return raw.select(
@@ -272,7 +267,6 @@ __all__ = [
     "clean_trips_month",
     "code_in_range",
     "decode_trip_codes",
-    "dedup_rows",
     "fact_columns",
     "file_name_for_month",
     "filter_valid_trips",

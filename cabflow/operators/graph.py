@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.operators.joins import fits_broadcast
-from cabflow.session import shared_dir
+from cabflow.session import materialize
 
 
 def trip_edges(clean: DataFrame) -> DataFrame:
@@ -29,18 +28,7 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
 
 
-def _node_hint(nodes: DataFrame):
-    """``broadcast`` for per-node frames when the node count is proven small, else a
-    no-op (the joins then shuffle)."""
-    return F.broadcast if fits_broadcast(nodes) else (lambda df: df)
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 400, check_every: int = 20) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, check_every: int = 20) -> DataFrame:
     """PageRank with trips as edge weights, self-loops ignored, dangling nodes
     spreading their rank evenly.
 
@@ -53,22 +41,21 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     """
     links = edges.where(F.col("src") != F.col("dst"))
     out_w = links.groupBy("src").agg(F.sum("w").alias("w_out"))
-    nodes = _cut(graph_nodes(edges))
+    nodes = materialize(graph_nodes(edges))
     n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A zero-weight self entry per node makes every node appear in each round's
     # aggregate. The transition rows are stored hash-partitioned by source and
     # each round's z comes out hash-partitioned by node, so a round's join needs
     # no exchange: one round is one shuffle (the grouping by destination), and a
     # batch of rounds runs as one job.
-    trans = _cut(
+    trans = materialize(
         links.join(out_w, "src")
         .select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
         .unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p")))
         .repartition(n, "src")
     )
-    z = _cut(nodes.select("id", F.lit(1.0 / (1.0 - damping)).alias("z")).repartition(n, "id"))
-    rounds = 0
-    while rounds < max_rounds:
+    z = materialize(nodes.select("id", F.lit(1.0 / (1.0 - damping)).alias("z")).repartition(n, "id"))
+    while True:
         prev = z
         for _ in range(check_every):
             z = (
@@ -76,8 +63,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
                 .groupBy(F.col("dst").alias("id"))
                 .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.col("z") * F.col("p"))).alias("z"))
             )
-        z = _cut(z)
-        rounds += check_every
+        z = materialize(z)
         change = (
             z.alias("a")
             .join(prev.alias("b"), "id")
@@ -90,50 +76,65 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     return z.select(F.col("id").cast("int").alias("location_id"), (F.col("z") / F.lit(total)).alias("rank"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Component of each node in the undirected graph, named by its smallest id.
-
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours; it stops when no label changes.
-    """
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = _cut(und)
-    nodes = _cut(graph_nodes(edges))
-    bc = _node_hint(nodes)
-    labels = _cut(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        offers = und.join(bc(labels), und["src"] == labels["id"]).groupBy("dst").agg(
-            F.min("label").alias("offer")
-        )
-        new = labels.join(bc(offers), labels["id"] == offers["dst"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        new = _cut(new)
-        changed = new.alias("a").join(labels.alias("b"), "id").where(F.col("a.label") != F.col("b.label")).limit(1).count()
-        labels = new
-        if changed == 0:
+def _point_to_smallest(links: DataFrame, larger: bool) -> DataFrame:
+    """One half-round over ``src`` > ``dst`` links: every node gets the smallest node around it
+    and hands it to its larger neighbours, or to its smaller ones and itself."""
+    around = links.select(F.col("src").alias("node"), F.col("dst").alias("near"))
+    if larger:
+        around = around.union(links.select(F.col("dst").alias("node"), F.col("src").alias("near")))
+    smallest = around.groupBy("node").agg(F.least("node", F.min("near")).alias("low"))
+    joined = around.join(smallest, "node")
+    if larger:
+        out = joined.where("near > node").select(F.col("near").alias("src"), F.col("low").alias("dst"))
+    else:
+        out = joined.select(F.col("near").alias("src"), F.col("low").alias("dst"))
+        out = out.union(smallest.select(F.col("node").alias("src"), F.col("low").alias("dst")))
+    return out.where("src <> dst").distinct()
+
+
+def components_of_links(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node of ``links`` (``src``,
+    ``dst``) that has a link to another node.
+
+    Alternates pointing larger and smaller neighbours to the smallest node nearby until the
+    links are stars, which takes few rounds even for long chains; every round is stored."""
+    found = materialize(
+        links.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    )
+    digest = None
+    while True:
+        found = materialize(_point_to_smallest(_point_to_smallest(found, True), False))
+        seen = tuple(found.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(src, dst))"), F.sum(F.hash("src", "dst"))).first())
+        if seen == digest:
             break
-    return labels.select(F.col("id").cast("int").alias("location_id"), F.col("label").cast("int").alias("component_id"))
+        digest = seen
+    roots = found.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+    return found.select(F.col("src").alias("node"), F.col("dst").alias("component")).union(roots)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of each node in the undirected graph, named by its smallest id."""
+    found = components_of_links(edges.select("src", "dst"))
+    out = graph_nodes(edges).join(found, F.col("id") == F.col("node"), "left")
+    return out.select(
+        F.col("id").cast("int").alias("location_id"), F.coalesce("component", "id").cast("int").alias("component_id")
+    )
 
 
-def hops_from(edges: DataFrame, source: int, max_rounds: int = 100_000) -> DataFrame:
+def hops_from(edges: DataFrame, source: int) -> DataFrame:
     """Fewest directed edges from ``source`` to every reachable node (BFS by rounds)."""
     spark = edges.sparkSession
-    adj = _cut(edges.select("src", "dst").distinct())
-    bc = _node_hint(graph_nodes(edges))
-    visited = _cut(spark.range(1).select(F.lit(source).cast("int").alias("id"), F.lit(0).alias("hops")))
-    frontier = visited
-    for k in range(1, max_rounds + 1):
-        nxt = (
-            adj.join(bc(frontier.select("id")), adj["src"] == frontier["id"])
+    adj = materialize(edges.select("src", "dst").distinct())
+    visited = materialize(spark.range(1).select(F.lit(source).cast("int").alias("id"), F.lit(0).alias("hops")))
+    frontier, k = visited, 0
+    while not frontier.isEmpty():
+        k += 1
+        frontier = materialize(
+            adj.join(frontier.select("id"), F.col("src") == F.col("id"))
             .select(F.col("dst").cast("int").alias("id"))
             .distinct()
             .join(visited, "id", "left_anti")
             .select("id", F.lit(k).alias("hops"))
         )
-        nxt = _cut(nxt)
-        if nxt.limit(1).count() == 0:
-            break
-        visited = _cut(visited.unionByName(nxt))
-        frontier = nxt
+        visited = materialize(visited.unionByName(frontier))
     return visited.select(F.col("id").alias("location_id"), F.col("hops").cast("int").alias("hops"))

@@ -1,28 +1,15 @@
-"""Joins of the trip model, with a checked broadcast for small sides.
+"""Joins of the trip model.
 
-A side is broadcast only after counting it against a row bound (the count stops
-early for a large side because it runs over ``limit(bound + 1)``); beyond the
-bound the join falls back to a shuffle join, where adaptive execution handles
-skewed keys such as the airport zone.
+No side is marked for broadcast: Spark compares the sides' bytes with its broadcast threshold,
+again while the query runs, and splits skewed keys such as the airport zone where it shuffles.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest side, in rows, that may be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (checked with a bounded count)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its size is proven small, else ``df`` unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+# Keys that are never NULL, so that plain equality (and its faster joins) will do.
+NEVER_NULL = {"trip_key"}
 
 
 def join_fact_dim(
@@ -36,8 +23,7 @@ def join_fact_dim(
 
     A NULL fact key never matches; a key with two dimension rows yields two rows.
     """
-    small = maybe_broadcast(dim)
-    return fact.join(small, fact[fact_key] == small[dim_key], how)
+    return fact.join(dim, fact[fact_key] == dim[dim_key], how)
 
 
 def join_multi_key(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -52,5 +38,7 @@ def anti_join_keys(target: DataFrame, batch: DataFrame, keys: list[str]) -> Data
     per key ships each key once.
     """
     batch_keys = batch.select(*keys).dropDuplicates()
+    if NEVER_NULL.issuperset(keys):
+        return target.join(batch_keys, keys, "left_anti")
     cond = [target[k].eqNullSafe(batch_keys[k]) for k in keys]
     return target.join(batch_keys, cond, "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.operators.cleaning import clean_trips
-from cabflow.operators.joins import anti_join_keys, maybe_broadcast
+from cabflow.operators.joins import anti_join_keys
 from cabflow.schemas import FACT_COLUMNS
 
 
@@ -24,12 +24,6 @@ def upsert_rows(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFra
     return anti_join_keys(target, batch, keys).unionByName(batch)
 
 
-def append_rows(target: DataFrame, rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Bag union of the target with ``rows`` projected onto ``columns`` (all when empty)."""
-    cols = list(columns) if columns else rows.columns
-    return target.select(*cols).unionByName(rows.select(*cols))
-
-
 def clean_deliveries(raw: DataFrame) -> DataFrame:
     """Clean fact rows of every delivery, de-duplicated within each delivery,
     carrying ``source_file`` and ``landed_at``."""
@@ -49,7 +43,7 @@ def deliveries(raw: DataFrame) -> DataFrame:
 
 def split_first_and_later(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw rows of each file's first delivery, and of its later deliveries."""
-    flags = maybe_broadcast(deliveries(raw).select("source_file", "landed_at", "is_first"))
+    flags = deliveries(raw).select("source_file", "landed_at", "is_first")
     tagged = raw.join(flags, ["source_file", "landed_at"])
     return (
         tagged.where(F.col("is_first")).drop("is_first"),

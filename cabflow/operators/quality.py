@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from cabflow.functions import file_month
 from cabflow.operators.cleaning import no_nulls, reject_reason, valid_trip_condition, with_source_month
 from cabflow.operators.loads import deliveries
-from cabflow.operators.joins import maybe_broadcast
 from cabflow.schemas import RAW_COLUMNS
 
 __all__ = ["RAW_COLUMNS", "late_trip_rows", "monthly_quality_profile", "redelivery_changes", "rejected_trip_rows", "trip_stage_counts"]
@@ -119,7 +118,7 @@ def redelivery_changes(raw: DataFrame) -> DataFrame:
         F.count(F.when(repeated, 1)).alias("repeated_rows"),
         F.count(F.when(corrected, 1)).alias("corrected_rows"),
     )
-    later = maybe_broadcast(deliveries(raw).where(~F.col("is_first")).select("source_file", "landed_at"))
+    later = deliveries(raw).where(~F.col("is_first")).select("source_file", "landed_at")
     return per_delivery.join(later, ["source_file", "landed_at"]).select(
         "source_file",
         "landed_at",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.operators.geo import with_centroid
-from cabflow.operators.joins import join_multi_key, maybe_broadcast
+from cabflow.operators.joins import join_multi_key
 from cabflow.schemas import DIM_COLUMNS
 
 DIM_KEYS = ["location_id", "borough", "zone"]
@@ -59,19 +59,19 @@ def clean_zone_geometry(raw: DataFrame, ordered: bool = True) -> DataFrame:
 
 def dim_locations(zones: DataFrame, geometry: DataFrame) -> DataFrame:
     """Inner join of clean zones and clean geometry on id, borough and zone name."""
-    return join_multi_key(zones, maybe_broadcast(geometry), DIM_KEYS).select(*DIM_COLUMNS)
+    return join_multi_key(zones, geometry, DIM_KEYS).select(*DIM_COLUMNS)
 
 
 def zone_dimension_gaps(zones: DataFrame, geometry: DataFrame) -> DataFrame:
     """Distinct clean zones with no geometry row equal in id, borough and zone, with why."""
     z = zones.select(*DIM_KEYS).dropDuplicates()
     g = geometry.select(*DIM_KEYS).dropDuplicates()
-    missing = z.join(maybe_broadcast(g), DIM_KEYS, "left_anti")
+    missing = z.join(g, DIM_KEYS, "left_anti")
     ids = g.select("location_id").distinct().withColumn("has_id", F.lit(True))
     id_zone = g.select("location_id", "zone").distinct().withColumn("has_id_zone", F.lit(True))
     return (
-        missing.join(maybe_broadcast(ids), "location_id", "left")
-        .join(maybe_broadcast(id_zone), ["location_id", "zone"], "left")
+        missing.join(ids, "location_id", "left")
+        .join(id_zone, ["location_id", "zone"], "left")
         .select(
             *DIM_KEYS,
             F.when(F.col("has_id").isNull(), F.lit("no_shape"))

@@ -67,13 +67,17 @@ def load_delivery(
     wh_root: str,
     landed_at: dt.datetime | None = None,
 ) -> None:
-    """Land, clean, publish and upsert one delivery of month M's file."""
+    """Land, clean, publish and upsert one delivery of month M's file; without ``landed_at``,
+    every delivery of it in ``raw``, in landing order."""
+    if landed_at is None:
+        for _, landed in deliveries_in_order(delivery_rows(raw, month)):
+            load_delivery(spark, raw, month, lake_root, wh_root, landed)
+        return
     rows = delivery_rows(raw, month, landed_at)
     land_delivery(spark, rows, lake_root, month)
     raw_layer = monthly.table_path(lake_root, monthly.RAW_TABLE)
     landed = lake.scan_partition(spark, raw_layer, "source_month", dt.date.fromisoformat(month[:10]))
-    if landed_at is not None:
-        landed = landed.where(F.col("landed_at") == F.lit(landed_at))
+    landed = landed.where(F.col("landed_at") == F.lit(landed_at))
     clean = cleaning.clean_trips(landed.drop("source_month"), month, ordered=True)
     clean_table = monthly.table_path(lake_root, monthly.CLEAN_TABLE)
     m = [dt.date.fromisoformat(month[:10])]

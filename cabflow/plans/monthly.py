@@ -68,7 +68,7 @@ def ingest_trip_months(spark: SparkSession, raw: DataFrame, lake_root: str, mont
         raise ValueError(f"no trip rows for month(s): {', '.join(missing)}")
     table = table_path(lake_root, RAW_TABLE)
     lake.replace_partitions(spark, tagged, table, "source_month", keys)
-    return spark.read.parquet(table).where(F.col("source_month").isin(keys))
+    return lake.read_table(spark, table).where(F.col("source_month").isin(keys))
 
 
 def scan_trip_month(spark: SparkSession, lake_root: str, month: str) -> DataFrame:
@@ -126,4 +126,4 @@ def backfill_trip_months(
 
 def read_fact_months(spark: SparkSession, lake_root: str, months: list[dt.date]) -> DataFrame:
     table = table_path(lake_root, FACT_TABLE)
-    return spark.read.parquet(table).where(F.col("source_month").isin(months))
+    return lake.read_table(spark, table).where(F.col("source_month").isin(months))

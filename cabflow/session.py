@@ -32,6 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="cabflow-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return jsc.getCheckpointDir().get()

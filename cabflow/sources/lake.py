@@ -3,9 +3,11 @@
 Plain Parquet has no transactions, so every write that replaces data goes in
 two steps: the new data is written completely to a hidden staging folder inside
 the table (names starting with ``_`` are skipped by Spark's file listing), then
-directories are swapped with file-system renames. A job that dies before the
-swap leaves the live table untouched and readable; the swap itself only moves
-directories. One writer per table is assumed.
+directories are swapped with file-system renames. Old data is removed only once
+the new data is live. A swap that fails puts the old data back; a job killed in
+the middle of one leaves it in the ``_trash`` folder, where the read functions of
+this module still find it and from where the next write puts it back. One writer
+per table is assumed.
 
 File-system calls go through Hadoop's ``FileSystem`` API of the session, so the
 same code works on local disks, HDFS and object stores.
@@ -16,12 +18,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STAGING = "_staging"
 TRASH = "_trash"
+REPLACED = "_replaced"
 
 
 # -- file-system helpers ------------------------------------------------------
@@ -92,17 +96,45 @@ def partition_dir(table: str, col: str, value) -> str:
 # -- reads --------------------------------------------------------------------
 
 
+def _set_aside(spark: SparkSession, table: str) -> list[tuple[str, str]]:
+    """(folder, partition name) of the partitions that an interrupted swap took away."""
+    trash = f"{table.rstrip('/')}/{TRASH}"
+    found = [(f"{trash}/{run}", part) for run in list_names(spark, trash) for part in list_names(spark, f"{trash}/{run}")]
+    return [(run, part) for run, part in found if not exists(spark, f"{table.rstrip('/')}/{part}")]
+
+
+def _whole_set_aside(spark: SparkSession, table: str) -> str | None:
+    """Where an interrupted replacement left an unpartitioned table; None if it is in place."""
+    if exists(spark, table):
+        return None
+    parent, name = table.rstrip("/").rsplit("/", 1)
+    left = [n for n in list_names(spark, parent) if n.startswith(f"{TRASH}-{name}-")]
+    return f"{parent}/{left[0]}" if left else None
+
+
+def table_exists(spark: SparkSession, table: str) -> bool:
+    return exists(spark, table) or _whole_set_aside(spark, table) is not None
+
+
 def read_table(spark: SparkSession, table: str, schema=None) -> DataFrame:
-    """A lake table; a missing table reads as empty when ``schema`` is given."""
-    if schema is not None and not exists(spark, table):
+    """A lake table, also right after a write was interrupted. A missing table reads as empty
+    when ``schema`` is given."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    aside = _whole_set_aside(spark, table)
+    if schema is not None and aside is None and not exists(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table)
+    lost = _set_aside(spark, table)
+    parts = [reader.option("basePath", run).parquet(f"{run}/{part}") for run, part in lost]
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    if not lost or schema is not None or any("=" in n for n in list_names(spark, table)):
+        parts.append(reader.parquet(aside or table))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def scan_partition(spark: SparkSession, table: str, col: str, value) -> DataFrame:
     """Rows of one partition of a table partitioned by ``col``. The equality on the
     partition column prunes the listing to that one directory."""
-    return spark.read.parquet(table).where(F.col(col) == F.lit(value))
+    return read_table(spark, table).where(F.col(col) == F.lit(value))
 
 
 # -- writes -------------------------------------------------------------------
@@ -133,44 +165,72 @@ def replace_partitions(
     partition is swapped in.
     """
     values = list(values)
+    table = table.rstrip("/")
     staged = _stage(df, table, partition_col)
-    run_trash = f"{table.rstrip('/')}/{TRASH}/{uuid.uuid4().hex}"
+    restore(spark, table)
+    run_trash = f"{table}/{TRASH}/{uuid.uuid4().hex}"
     try:
         for v in values:
-            live = partition_dir(table, partition_col, v)
-            new = partition_dir(staged, partition_col, v)
-            old = partition_dir(run_trash, partition_col, v)
-            if exists(spark, live):
-                rename(spark, live, old)
-            if exists(spark, new):
-                rename(spark, new, live)
+            _swap(
+                spark,
+                partition_dir(staged, partition_col, v),
+                partition_dir(table, partition_col, v),
+                partition_dir(run_trash, partition_col, v),
+            )
             if on_done is not None:
                 on_done(v)
     finally:
         remove(spark, staged)
-        remove(spark, run_trash)
-    drop_empty(spark, f"{table.rstrip('/')}/{STAGING}")
-    drop_empty(spark, f"{table.rstrip('/')}/{TRASH}")
+        for folder in (run_trash, f"{table}/{STAGING}", f"{table}/{TRASH}"):
+            drop_empty(spark, folder)
+
+
+def _swap(spark: SparkSession, new: str, live: str, old: str) -> None:
+    """Put ``new`` (if there is one) in the place of ``live``, or leave ``live`` as it was."""
+    had_old = exists(spark, live)
+    if had_old:
+        rename(spark, live, old)
+    try:
+        if exists(spark, new):
+            rename(spark, new, live)
+    except Exception:
+        if had_old:
+            rename(spark, old, live)
+        raise
+    if had_old:
+        remove(spark, old)
+
+
+def restore(spark: SparkSession, table: str) -> None:
+    """Put back what an interrupted swap took away. Copies whose place is taken are moved out of
+    the way, so that nothing brings them back later."""
+    table = table.rstrip("/")
+    aside = _whole_set_aside(spark, table)
+    if aside is not None:
+        rename(spark, aside, table)
+    for run, part in _set_aside(spark, table):
+        rename(spark, f"{run}/{part}", f"{table}/{part}")
+    for run in list_names(spark, f"{table}/{TRASH}"):
+        if list_names(spark, f"{table}/{TRASH}/{run}"):
+            rename(spark, f"{table}/{TRASH}/{run}", f"{table}/{REPLACED}/{run}")
 
 
 def replace_table(spark: SparkSession, df: DataFrame, table: str, partition_col: str | None = None) -> None:
     """Replace the whole table with ``df``. The old contents stay readable until the
-    new data is completely written; ``df`` may read the table itself."""
-    parent = table.rstrip("/").rsplit("/", 1)[0]
-    name = table.rstrip("/").rsplit("/", 1)[1]
+    new data is live; ``df`` may read the table itself."""
+    table = table.rstrip("/")
+    parent, name = table.rsplit("/", 1)
     token = uuid.uuid4().hex
     staged = f"{parent}/{STAGING}-{name}-{token}"
-    old = f"{parent}/{TRASH}-{name}-{token}"
     writer = df.write.mode("overwrite")
     if partition_col:
         writer = writer.partitionBy(partition_col)
-    writer.parquet(staged)
-    had_old = exists(spark, table)
-    if had_old:
-        rename(spark, table, old)
-    rename(spark, staged, table)
-    if had_old:
-        remove(spark, old)
+    try:
+        writer.parquet(staged)
+        restore(spark, table)
+        _swap(spark, staged, table, f"{parent}/{TRASH}-{name}-{token}")
+    finally:
+        remove(spark, staged)
 
 
 def create_table(spark: SparkSession, table: str, schema, partition_col: str | None = None) -> None:

@@ -13,10 +13,9 @@ a ``batch_id`` partition level and is written with dynamic partition overwrite.
   month -> append to the clean fact, partitioned by source_month. The rows seen
   so far are kept in a "seen" table partitioned by file month, so a batch is
   compared only with the months it touches.
-* aggregate streams over the clean fact folder: hourly counts per zone, daily
-  revenue, windowed counts with a watermark. Aggregates run in update mode and
-  each batch's changed groups are appended to a change table; the current value
-  of a group is its row from the latest batch.
+* tallies of the clean stream: hourly counts per zone and daily revenue of each
+  batch, stored next to its clean rows; the current value is the sum over batches.
+* windowed counts with a watermark over the clean fact folder.
 * first-seen keys over the raw stream: earliest landing and number of
   deliveries per trip key.
 * upsert stream: each batch's clean rows upserted into the warehouse fact.
@@ -68,8 +67,14 @@ def raw_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | N
     return reader.parquet(landing)
 
 
-def clean_stream_batch(spark: SparkSession, fact: str, seen: str) -> Callable[[DataFrame, int], None]:
-    """The foreachBatch function of the clean stream."""
+Tallies = dict[str, Callable[[DataFrame], DataFrame]]
+
+
+def clean_stream_batch(
+    spark: SparkSession, fact: str, seen: str, tallies: Tallies | None = None
+) -> Callable[[DataFrame, int], None]:
+    """The foreachBatch function of the clean stream. ``tallies`` maps folders to aggregates of
+    a batch's clean rows; they are stored per batch too, so a replayed batch counts once."""
     seen_schema = T.StructType(
         with_source_month(spark.createDataFrame([], RAW_SCHEMA)).select(*DEDUP_KEYS).schema.fields
         + [T.StructField("batch_id", T.LongType())]
@@ -92,20 +97,25 @@ def clean_stream_batch(spark: SparkSession, fact: str, seen: str) -> Callable[[D
             new = valid
         new = new.withColumn("batch_id", F.lit(batch_id).cast("long"))
         _overwrite_batch(new, seen, ["source_month", "batch_id"])
-        stored = spark.read.parquet(seen).where(F.col("batch_id") == batch_id)
-        _overwrite_batch(to_fact_shape(stored, ["batch_id"]), fact, ["source_month", "batch_id"])
+        stored = spark.read.schema(seen_schema).parquet(seen).where(F.col("batch_id") == batch_id)
+        clean = to_fact_shape(stored, ["batch_id"])
+        _overwrite_batch(clean, fact, ["source_month", "batch_id"])
+        for path, build in (tallies or {}).items():
+            _changes_sink(path)(build(clean), batch_id)
         valid.unpersist()
 
     _ensure_dir(spark, seen)
     return process
 
 
-def start_clean_stream(spark: SparkSession, landing: str, fact: str, seen: str, checkpoint: str):
+def start_clean_stream(
+    spark: SparkSession, landing: str, fact: str, seen: str, checkpoint: str, tallies: Tallies | None = None
+):
     """Start the clean stream; it stops by itself once the files present are done."""
     _ensure_dir(spark, fact)
     return (
         raw_stream(spark, landing)
-        .writeStream.foreachBatch(clean_stream_batch(spark, fact, seen))
+        .writeStream.foreachBatch(clean_stream_batch(spark, fact, seen, tallies))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -149,6 +159,13 @@ def current_values(spark: SparkSession, changes: str, keys: list[str]) -> DataFr
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def summed(spark: SparkSession, tally: str, keys: list[str]) -> DataFrame:
+    """Totals over all batches of a tally of the clean stream."""
+    df = spark.read.parquet(tally)
+    values = [c for c in df.columns if c not in keys and c != "batch_id"]
+    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
 # -- aggregates over the clean stream ----------------------------------------
 
 

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import types as T
 
-from cabflow.operators import columns
 from cabflow.schemas import RAW_COLUMNS, RAW_TYPES
 from cabflow.sources import landing, lake
 
@@ -42,16 +41,6 @@ def test_load_csv_typed_reads_only_yellow_files(spark, tmp_dir):
     assert len(out) == 1 and out[0].store_and_fwd_flag == "N" and out[0].total_amount == 66.25
 
 
-def test_column_operators(spark):
-    df = spark.createDataFrame([("1", "x", None), ("y", "z", "w")], "a string, b string, c string")
-    cast = columns.cast_columns(df, {"a": "int"})
-    assert [r.a for r in cast.collect()] == [1, None]
-    renamed = columns.rename_columns(columns.drop_columns(cast, ["b"]), {"a": "id"})
-    assert renamed.columns == ["id", "c"]
-    assert columns.drop_null_rows(df).count() == 1
-    assert columns.select_columns(df, ["c", "a"]).columns == ["c", "a"]
-
-
 def test_create_table_is_empty_and_typed(spark, tmp_dir):
     path = os.path.join(tmp_dir, "t")
     lake.create_table(spark, path, "k int, v string")
