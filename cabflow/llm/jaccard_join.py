@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from cabflow.llm.components import connected_components
+from cabflow.operators.graph import components_of_links
 from cabflow.llm.shingles import chunks, mix, shingle_hashes, word_hashes
 from cabflow.llm.tables import read, real_id, stored, with_row_key
 
 #: Upper ends of the size bands grow by this factor; blocks per band exceed d by BLOCK_RESERVE.
 BAND_GROWTH = 1.5
+#: Bits of the short sketch that rules out pairs by its Hamming distance before their texts are read.
+SHORT_BITS = 1024
 BLOCK_RESERVE = 1.15
 
 
@@ -86,16 +88,19 @@ def nested(keys: list[list[np.ndarray]], spare: list[list[int]]) -> pa.Array:
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Set size and digest of every row; ``docs`` comes from ``with_row_key``. A set's digest
-    names it from here on; 0 stands for no words."""
+    """Set size, digest and short sketch of every row; ``docs`` comes from ``with_row_key``. A
+    set's digest names it from here on; 0 stands for no words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in chunks(batches, "_text"):
             sets = distinct_shingles(texts, words)
             columns = [part.column("_id"), part.column("_hash"), pa.array([len(own) for own in sets], pa.int32()), digests(sets)]
-            yield pa.RecordBatch.from_arrays(columns, ["_id", "_hash", "size", "node"])
+            odd = [np.bincount((own % np.uint64(SHORT_BITS)).astype(int), minlength=SHORT_BITS) & 1 for own in sets]
+            bits = np.packbits(np.array(odd, np.uint8), axis=1).view(np.int64)
+            columns.append(pa.array(list(bits), pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays(columns, ["_id", "_hash", "size", "node", "bits"])
 
-    return docs.mapInArrow(run, "_id bigint, _hash bigint, size int, node bigint")
+    return docs.mapInArrow(run, "_id bigint, _hash bigint, size int, node bigint, bits array<bigint>")
 
 
 def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -157,7 +162,14 @@ def similar_size(percent: int, a: str, b: str):
     return F.expr(f"100L * least({a}, {b}) >= {percent} * greatest({a}, {b})")
 
 
-def links_of(met: DataFrame, texts: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+def near_enough(percent: int, a: str, b: str):
+    """Whether the short sketches allow the similarity: their Hamming distance is at most the
+    symmetric difference, which the similarity bounds by a share of both sizes."""
+    distance = " + ".join(f"bit_count({a}.bits[{i}] ^ {b}.bits[{i}])" for i in range(SHORT_BITS // 64))
+    return F.expr(f"{100 + percent} * ({distance}) <= {100 - percent} * ({a}.size + {b}.size)")
+
+
+def links_of(met: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Links that connect all sets that belong together, and their components."""
     # First each member with the first and the next one of its group: enough for most groups.
     order, own = W.partitionBy("key").orderBy("size", "node"), F.struct(F.col("node").alias("n"), F.col("size").alias("s"))
@@ -167,22 +179,22 @@ def links_of(met: DataFrame, texts: DataFrame, words: int, percent: int) -> tupl
     pair = [F.greatest("node", "o.n").alias("src"), F.least("node", "o.n").alias("dst")]
     tried = stored(tried.select(*pair).distinct(), "first-pairs")
     links = stored(verified(tried, texts, words, percent), "first-links")
-    joined = connected_components(links)
+    joined = components_of_links(links)
     # Then all members of a group that are still in different components.
     known = stored(met.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "met")
     open_groups = known.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    open_rows = stored(known.join(open_groups.select("key"), "key"), "open-groups")
+    open_rows = stored(known.join(open_groups.select("key"), "key").join(sets.select("node", "bits"), "node"), "open-groups")
     rest = (
         open_rows.alias("x")
         .join(open_rows.alias("y"), "key")
-        .where((F.col("x.component") != F.col("y.component")) & (F.col("x.node") > F.col("y.node")) & similar_size(percent, "x.size", "y.size"))
+        .where((F.col("x.component") != F.col("y.component")) & (F.col("x.node") > F.col("y.node")) & similar_size(percent, "x.size", "y.size") & near_enough(percent, "x", "y"))
         .select(F.col("x.node").alias("src"), F.col("y.node").alias("dst"))
         .distinct()
         .join(tried, ["src", "dst"], "left_anti")
     )
     more = stored(verified(rest, texts, words, percent), "more-links")
     links = links.union(more)
-    return links, connected_components(links)
+    return links, components_of_links(links)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -196,14 +208,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     null id counts as the smallest id."""
     keyed = with_row_key(docs)
     rows = stored(shingle_sets(keyed, words), "shingle-sets")
-    sets = rows.where("size > 0").groupBy("node").agg(F.min(F.struct("_id", "_hash")).alias("row"), F.first("size").alias("size"))
+    sets = rows.where("size > 0").groupBy("node").agg(F.min(F.struct("_id", "_hash")).alias("row"), F.first("size").alias("size"), F.first("bits").alias("bits"))
     found = stored(meetings(sketches(keyed, words, percent)), "meetings")
-    shown = stored(sets.join(found.select("node").distinct(), "node").select("node", "size", "row.*"), "met-sets")
+    shown = stored(sets.join(found.select("node").distinct(), "node").select("node", "size", "bits", "row.*"), "met-sets")
     met = found.join(shown.select("node", "size"), "node")
-    texts = stored(keyed.join(shown, ["_id", "_hash"]).dropDuplicates(["node"]).select("node", "_text"), "met-texts")
-    _, components = links_of(met, texts, words, percent)
+    texts = stored(keyed.join(shown.select("node", "_id", "_hash"), ["_id", "_hash"]).dropDuplicates(["node"]).select("node", "_text"), "met-texts")
+    _, components = links_of(met, shown, texts, words, percent)
     joined = stored(
-        rows.join(components, "node", "left")
+        rows.drop("bits").join(components, "node", "left")
         .select("_id", "_hash", "size", F.coalesce("component", "node").alias("component")),
         "components",
     )

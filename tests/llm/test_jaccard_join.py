@@ -4,8 +4,8 @@ import re
 import numpy as np
 import pytest
 
-from cabflow.llm.components import connected_components
 from cabflow.llm.jaccard_join import near_duplicates, similarity_classes
+from cabflow.operators.graph import components_of_links
 from tests.llm.rows import ODD_TEXTS, documents, table, with_clashing_columns
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -79,5 +79,5 @@ def test_odd_rows(spark):
 def test_components_of_a_long_chain(spark):
     nodes = np.random.default_rng(5).permutation(3000).tolist()
     links = spark.createDataFrame([*zip(nodes, nodes[1:], strict=False), (5000, 4000), (7, 7)], "src bigint, dst bigint")
-    found = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    found = {r["node"]: r["component"] for r in components_of_links(links).collect()}
     assert found == {n: 0 for n in range(3000)} | {5000: 4000, 4000: 4000}
