@@ -2,11 +2,14 @@
 
     python -m cabflow monthly-load --month 2024-01-01 --input <trip files> \
         --lake <lake root> --warehouse <warehouse root> [--landed-at <timestamp>]
-    python -m cabflow backfill --start 2023-10-01 --end 2024-03-01 --input ... --lake ...
-    python -m cabflow reports --warehouse <warehouse root> --dimension <dim table>
+    python -m cabflow backfill --start 2023-10-01 --end 2024-03-01 --input ... --lake ... \
+        --warehouse ...
+    python -m cabflow dimension --lookup <zone CSV> --shapes <folder of zipped shapefiles> \
+        --lake ... --warehouse ...
+    python -m cabflow reports --warehouse <warehouse root>
 
-Inputs are Parquet trip files carrying source_file and landed_at columns. The
-Spark session comes from the environment (spark-submit settings).
+Trip inputs are folders of published monthly files, or tables that carry source_file and
+landed_at columns. The Spark session comes from the environment (spark-submit settings).
 """
 
 from __future__ import annotations
@@ -16,8 +19,10 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from cabflow.plans import loading, monthly, warehouse
+from cabflow.plans import loading, warehouse
 from cabflow.session import use_utc
+from cabflow.sources import lake
+from cabflow.sources.trip_files import read_trip_files
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -34,24 +39,29 @@ def main(argv: list[str] | None = None) -> None:
     back.add_argument("--end", required=True)
     back.add_argument("--input", required=True)
     back.add_argument("--lake", required=True)
+    back.add_argument("--warehouse", required=True)
     back.add_argument("--run-id", default=None)
+    dim = sub.add_parser("dimension", help="land the zone files and load the location dimension")
+    for name in ("--lookup", "--shapes", "--lake", "--warehouse"):
+        dim.add_argument(name, required=True)
     rep = sub.add_parser("reports", help="rebuild the five stored reports")
     rep.add_argument("--warehouse", required=True)
-    rep.add_argument("--dimension", required=True)
     rep.add_argument("--day-tz", default="UTC")
     args = parser.parse_args(argv)
 
     spark = use_utc(SparkSession.builder.appName(f"cabflow-{args.command}").getOrCreate())
     if args.command == "monthly-load":
         landed = dt.datetime.fromisoformat(args.landed_at) if args.landed_at else None
-        raw = spark.read.parquet(args.input)
+        raw = read_trip_files(spark, args.input)
         loading.load_delivery(spark, raw, args.month, args.lake, args.warehouse, landed)
     elif args.command == "backfill":
-        raw = spark.read.parquet(args.input)
-        monthly.backfill_trip_months(spark, raw, args.lake, args.start, args.end, run_id=args.run_id)
+        raw = read_trip_files(spark, args.input)
+        loading.backfill_warehouse(spark, raw, args.lake, args.warehouse, args.start, args.end, args.run_id)
+    elif args.command == "dimension":
+        loading.load_dimension(spark, args.lookup, args.shapes, args.lake, args.warehouse)
     else:
         fact = warehouse.read_fact(spark, args.warehouse)
-        dim = spark.read.parquet(args.dimension)
+        dim = lake.read_table(spark, warehouse.wh_path(args.warehouse, warehouse.DIM))
         warehouse.refresh_reports(spark, fact, dim, args.warehouse, args.day_tz).show()
 
 

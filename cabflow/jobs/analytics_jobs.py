@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.jobs.inputs import raw_trips, zone_lookup, zone_shapes
 from cabflow.jobs.trips import clean_backfill_frame, dim_frame, warehouse_fact_frame
-from cabflow.operators import analytics, approx, geo, graph, models, quality, zones
+from cabflow.operators import analytics, approx, deliveries, geo, graph, models, quality, zones
 from cabflow.schemas import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH
 
 
@@ -172,3 +172,13 @@ def zone_hour_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.zone_kmeans_clusters(clean_backfill_frame(spark, data_dir), dim_frame(spark, data_dir))
+
+
+def trip_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month since 2009 with whether its trip file has landed."""
+    return deliveries.month_coverage(raw_trips(spark, data_dir))
+
+
+def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most trips under way at one moment of each date."""
+    return analytics.peak_trips_in_progress(clean_backfill_frame(spark, data_dir))

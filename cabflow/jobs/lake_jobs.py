@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.jobs.inputs import raw_trips
 from cabflow.jobs.trips import DEFAULT_MONTH, dim_frame
-from cabflow.operators import cleaning, loads
+from cabflow.operators import cleaning, deliveries, loads
 from cabflow.plans import loading, monthly, warehouse
 from cabflow.schemas import CLEAN_COLUMNS, DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH, FACT_COLUMNS
 from cabflow.session import new_work_dir
@@ -151,3 +151,21 @@ def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.unionByName(dim)
 
 
+def backfill_warehouse_fact(
+    spark: SparkSession, data_dir: str, start: str = DEFAULT_FIRST_MONTH, end: str = DEFAULT_LAST_MONTH
+) -> DataFrame:
+    """Load a range of months into a warehouse that the monthly loads have filled."""
+    from cabflow.jobs.trips import warehouse_fact_frame
+
+    lake_root, wh_root = new_work_dir(spark, "lake"), new_work_dir(spark, "warehouse")
+    warehouse.append_fact(spark, warehouse_fact_frame(spark, data_dir), wh_root)
+    loading.backfill_warehouse(spark, raw_trips(spark, data_dir), lake_root, wh_root, start, end)
+    return warehouse.read_fact(spark, wh_root)
+
+
+def correct_redelivered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published fact with every trip once, at the amounts of its last delivery."""
+    root = new_work_dir(spark, "lake")
+    latest = deliveries.latest_versions(raw_trips(spark, data_dir))
+    out = monthly.backfill_trip_months(spark, latest, root, DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH)
+    return out.select(*CLEAN_COLUMNS)

@@ -287,3 +287,27 @@ def trips_with_zone_names(fact: DataFrame, dim: DataFrame) -> DataFrame:
     out = fact.join(pu, fact["pickup_location_id"] == pu["_pu"], "left")
     out = out.join(do, out["dropoff_location_id"] == do["_do"], "left")
     return out.drop("_pu", "_do")
+
+
+def peak_trips_in_progress(clean: DataFrame) -> DataFrame:
+    """Per date, the most trips under way at one moment and when that peak began.
+
+    Trips are cut at midnight and reduced to changes per second, so the running sum sees at most
+    one row per second of a date, however many trips there are."""
+    start, end = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    last = F.to_date(end - F.expr("interval 1 microsecond"))
+    days = clean.where(end > start).select(start.alias("a"), end.alias("b"), F.explode(F.sequence(F.to_date(start), last)).alias("trip_date"))
+    midnight = F.date_add("trip_date", 1).cast("timestamp")
+    begins = F.struct(F.greatest("a", F.col("trip_date").cast("timestamp")).alias("at"), F.lit(1).alias("change"))
+    stops = F.struct(F.when(F.col("b") < midnight, F.col("b")).alias("at"), F.lit(-1).alias("change"))
+    changes = (
+        days.select("trip_date", F.explode(F.array(begins, stops)).alias("e"))
+        .where("e.at is not null")
+        .groupBy("trip_date", F.col("e.at").alias("at"))
+        .agg(F.sum("e.change").alias("change"))
+    )
+    running = F.sum("change").over(Window.partitionBy("trip_date").orderBy("at"))
+    peak = F.max(F.struct(F.col("trips"), (-F.unix_micros("at")).alias("early"), F.col("at"))).alias("p")
+    return changes.select("trip_date", "at", running.alias("trips")).groupBy("trip_date").agg(peak).select(
+        "trip_date", F.col("p.trips").alias("peak_trips"), F.col("p.at").alias("peak_start")
+    )

@@ -19,9 +19,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.operators import cleaning
+from cabflow.operators import cleaning, zones
 from cabflow.plans import monthly, warehouse
-from cabflow.sources import lake
+from cabflow.sources import lake, landing
+from cabflow.sources.shapefile import decode_archives
 
 
 def delivery_rows(raw: DataFrame, month: str, landed_at: dt.datetime | None = None) -> DataFrame:
@@ -87,6 +88,25 @@ def load_delivery(
     warehouse.upsert_fact(spark, stored_clean.select(*cleaning.FACT_COLUMNS), wh_root)
 
 
+def backfill_warehouse(
+    spark: SparkSession, raw: DataFrame, lake_root: str, wh_root: str, start: str, end: str, run_id: str | None = None
+) -> None:
+    """Clean and publish the months in one job, then upsert them into the warehouse fact."""
+    published = monthly.backfill_trip_months(spark, raw, lake_root, start, end, run_id=run_id)
+    warehouse.upsert_fact(spark, published.select(*cleaning.FACT_COLUMNS), wh_root)
+
+
+def load_dimension(spark: SparkSession, lookup_uri: str, shapes_uri: str, lake_root: str, wh_root: str) -> None:
+    """Land the zone lookup CSV and the zipped zone shapefiles, build the location dimension from
+    the landed copies, and upsert it into the warehouse."""
+    lookup = spark.read.options(header="true").csv(landing.ingest_zone_lookup(spark, lookup_uri, lake_root))
+    shapes = decode_archives(lake.read_table(spark, landing.ingest_zone_shapes(spark, shapes_uri, lake_root)))
+    dim = zones.dim_locations(zones.clean_zone_lookup(lookup, ordered=False), zones.clean_zone_geometry(shapes, ordered=False))
+    table = monthly.table_path(lake_root, "gold/dim_locations")
+    lake.replace_table(spark, dim, table)
+    warehouse.upsert_dim(spark, lake.read_table(spark, table), wh_root)
+
+
 def deliveries_in_order(raw: DataFrame) -> list[tuple[str, dt.datetime]]:
     """The (source_file, landed_at) deliveries, in landing order. One row per
     delivery, so this list stays small however large the files are."""

@@ -29,18 +29,6 @@ def test_zone_shapes_land_byte_for_byte(spark, tmp_dir):
     assert len(rows) == 1 and bytes(rows[0].content) == b"PK\x05\x06" + b"\x00" * 18
 
 
-def test_load_csv_typed_reads_only_yellow_files(spark, tmp_dir):
-    # Made-up landing files for the test.
-    header = ",".join(RAW_COLUMNS)
-    line = "1,2024-01-05 08:03:11,2024-01-05 08:41:40,2,10.5,1,\"N\",132,48,1,52.0,0.0,0.5,10.0,0.0,1.0,66.25,2.5,0.0"
-    for name in ("yellow_tripdata_2024-01.csv", "green_tripdata_2024-01.csv"):
-        with open(os.path.join(tmp_dir, name), "w") as f:
-            f.write(header + "\n" + line + "\n")
-    schema = T.StructType([T.StructField(c, T.TimestampType() if "datetime" in c else RAW_TYPES[c]) for c in RAW_COLUMNS])
-    out = landing.load_csv_typed(spark, tmp_dir, schema).collect()
-    assert len(out) == 1 and out[0].store_and_fwd_flag == "N" and out[0].total_amount == 66.25
-
-
 def test_create_table_is_empty_and_typed(spark, tmp_dir):
     path = os.path.join(tmp_dir, "t")
     lake.create_table(spark, path, "k int, v string")

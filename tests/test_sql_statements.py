@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cabflow.jobs import analytics_jobs, sql_statements as R, trips
+from cabflow.operators.deliveries import MONTH_COVERAGE_SQL
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -35,6 +36,7 @@ CASES = [
     ("tip_rate_by_hour_and_payment", analytics_jobs.tip_rate_by_hour_and_payment, R.TIP_RATE_BY_HOUR_AND_PAYMENT_SQL),
     ("airport_trip_summary", analytics_jobs.airport_trip_summary, R.AIRPORT_TRIP_SUMMARY_SQL),
     ("duplicate_trip_keys", analytics_jobs.duplicate_trip_keys, R.DUPLICATE_TRIP_KEYS_SQL),
+    ("trip_month_coverage", analytics_jobs.trip_month_coverage, MONTH_COVERAGE_SQL),
     ("redelivery_changes", analytics_jobs.redelivery_changes, R.REDELIVERY_CHANGES_SQL),
 ]
 
