@@ -146,4 +146,5 @@ def test_file_month_from_name(spark):
     from cabflow.functions import file_month
 
     out = df.select(file_month(F.col("f")).alias("m")).collect()
-    assert [r.m for r in out] == [dt.date(2021, 1, 1), dt.date(2024, 2, 1), None]
+    # Green files have other columns and rules, so their names give no month.
+    assert [r.m for r in out] == [dt.date(2021, 1, 1), None, None]
