@@ -32,7 +32,7 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        if not spark.sparkContext.master.startswith("local["):
+        if spark.sparkContext.master != "local" and not spark.sparkContext.master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="cabflow-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
@@ -53,13 +53,8 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/cabflow-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """Local file-system path of a ``file:`` URI (for the Python-side helpers)."""
-    return uri[len("file:") :] if uri.startswith("file:") else uri
-
-
 def join(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts if p)
 
 
-__all__ = ["join", "local_path", "materialize", "new_work_dir", "shared_dir", "use_utc"]
+__all__ = ["join", "materialize", "new_work_dir", "shared_dir", "use_utc"]
