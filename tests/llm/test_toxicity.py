@@ -20,9 +20,9 @@ def test_held_out_documents(spark, data_root):
 
 
 def test_pairs_of_terms_and_odd_rows(spark):
-    # Made up for the test: neither word alone is toxic, only both together.
+    # Made up for the test: neither word alone is toxic, only both together. The numbers keep texts apart.
     kinds = ["you fool there", "my friend here", "you friend here", "my fool there"]
-    train = documents(spark, [kinds[i % 4] for i in range(600)])
+    train = documents(spark, [f"{kinds[i % 4]} {i}" for i in range(600)])
     marks = labels(spark, [int(i % 4 == 0) for i in range(600)])
     docs = with_clashing_columns(documents(spark, [*kinds, *ODD_TEXTS], 1000))
     rows = {r["doc_id"]: r["toxicity"] for r in score(docs, marks, train).collect()}
