@@ -21,32 +21,47 @@ from cabflow.llm.labelled import SAMPLE_ROWS, held_out, training_rows
 from cabflow.llm.tables import read, stored
 
 HASHED_TERMS = 1 << 18
-CHOSEN_TERMS = 256
-SUPPORT = 0.05
+#: Texts of one label, none a near copy of another, that must hold a term. A share of all rows
+#: would leave out the words of smaller languages.
+MIN_TEXTS = 3
 ASSOCIATION = 30.0
 THRESHOLD = 0.5
 
+#: Smallest hashes of a text's runs of five words in three orders: near copies share most.
+SKETCH = r"""transform(array(split(text, '\\s+')), words -> transform(array(transform(
+    sequence(1, greatest(size(words) - 4, 1)), i -> xxhash64(slice(words, i, 5)))), runs -> transform(
+    array(0L, 6148914691236517205L, 3689348814741910323L), turn -> array_min(transform(runs, run -> run ^ turn))))[0])[0]"""
+
 WORDS = r"SELECT *, split(lower(coalesce(text, '')), '[^\\p{L}]+') AS words FROM __THIS__"
 
 
 def informative(counts: dict[float, np.ndarray], rows: dict[float, int]) -> list[int]:
-    """Hashed terms whose presence goes with the label: in at least ``SUPPORT`` of the rows of
-    either label, by the chi-squared statistic at least ``ASSOCIATION``, the strongest first.
-    Terms of a few documents would only retell which copies were labelled."""
+    """Hashed terms whose presence goes with the label: in at least ``MIN_TEXTS`` texts of either
+    label and with a chi-squared statistic of at least ``ASSOCIATION``; the strongest if none."""
     a, b = counts[1.0], counts[0.0]
     c, d = rows[1.0] - a, rows[0.0] - b
-    known = np.maximum(a / rows[1.0], b / rows[0.0]) >= SUPPORT
+    known = np.maximum(a, b) >= MIN_TEXTS
     chi = (rows[0.0] + rows[1.0]) * (a * d - b * c) ** 2 / np.maximum((a + b) * (c + d) * rows[0.0] * rows[1.0], 1) * known
-    order = np.argsort(-chi, kind="stable")[:CHOSEN_TERMS]
-    return sorted(order[: max(1, int((chi[order] >= ASSOCIATION).sum()))].tolist())
+    return np.flatnonzero(chi >= min(ASSOCIATION, chi.max())).tolist() if chi.any() else [0]
+
+
+def without_near_copies(rows: DataFrame) -> DataFrame:
+    """One of the ``rows`` of each label that share an entry of their ``sketch``. Terms of a text
+    that was copied often would only retell which copies were labelled."""
+    kept = rows.select("label", "digest", "sketch")
+    for i in range(3):
+        kept = kept.groupBy("label", F.col("sketch")[i]).agg(F.min(F.struct("digest", "sketch")).alias("first")).select("label", "first.*")
+    return rows.join(kept, ["label", "digest"], "left_semi")
 
 
 def learn(training: DataFrame) -> PipelineModel | None:
     """A model of ``training`` (``text``, ``label``); None if it lacks one of the two labels."""
     words = SQLTransformer(statement=WORDS)
     hashed = HashingTF(numFeatures=HASHED_TERMS, inputCol="words", outputCol="terms")
-    rows = stored(hashed.transform(words.transform(training.dropDuplicates(["text"]))).select("terms", "label"), "toxicity-terms")
-    by_label = rows.groupBy("label").agg(F.count(F.lit(1)), Summarizer.numNonZeros(F.col("terms"))).collect()
+    texts = training.withColumn("text", F.coalesce("text", F.lit(""))).dropDuplicates(["text"])
+    terms = hashed.transform(words.transform(texts))
+    rows = stored(terms.select("terms", "label", F.xxhash64("text").alias("digest"), F.expr(SKETCH).alias("sketch")), "toxicity-terms")
+    by_label = without_near_copies(rows).groupBy("label").agg(F.count(F.lit(1)), Summarizer.numNonZeros(F.col("terms"))).collect()
     if len(by_label) < 2:
         return None
     chosen = informative({r[0]: r[2].toArray() for r in by_label}, {r[0]: r[1] for r in by_label})

@@ -1,6 +1,6 @@
 import numpy as np
 
-from cabflow.llm.toxicity import score, toxicity_scores
+from cabflow.llm.toxicity import SKETCH, score, toxicity_scores, without_near_copies
 from tests.llm.rows import ODD_TEXTS, documents, table, with_clashing_columns
 
 
@@ -11,12 +11,20 @@ def labels(spark, toxic):
 def test_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     known = {r["doc_id"]: r["toxic"] for r in table(folder, "labels")}
-    english = {r["doc_id"] for r in table(folder, "documents") if r["lang"] == "en"}
-    rows = [r for r in toxicity_scores(spark, folder).collect() if r["held_out"] and r["doc_id"] in known and r["doc_id"] in english]
-    truth, said = np.array([[known[r["doc_id"]], r["predicted"]] for r in rows]).T
-    # In the other languages the labels follow no word of the text, nor do one in fifteen here.
-    assert said[truth == 1].mean() > 0.88
-    assert said[truth == 0].mean() < 0.005
+    lang = {r["doc_id"]: r["lang"] for r in table(folder, "documents")}
+    rows = [r for r in toxicity_scores(spark, folder).collect() if r["held_out"] and r["doc_id"] in known]
+    for language, least in {"en": 0.88, "de": 0.8, "fr": 0.8, "es": 0.8}.items():
+        truth, said = np.array([[known[r["doc_id"]], r["predicted"]] for r in rows if lang[r["doc_id"]] == language]).T
+        assert said[truth == 1].mean() > least, language
+        assert said[truth == 0].mean() < 0.005, language
+
+
+def test_near_copies_count_once(spark):
+    # Made up for the test: one long text with its last word changed, and two others.
+    long = " ".join(f"w{i}" for i in range(300))
+    texts = [*(f"{long} end{i}" for i in range(20)), "a short text", "one more short text of seven words"]
+    rows = documents(spark, texts).selectExpr("1.0D AS label", "xxhash64(text) AS digest", f"{SKETCH} AS sketch")
+    assert without_near_copies(rows).count() == 3
 
 
 def test_pairs_of_terms_and_odd_rows(spark):
