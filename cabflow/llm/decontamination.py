@@ -1,12 +1,11 @@
 """Find passages of a benchmark in training documents, also when they were edited.
 
 Runs of four words (seeds) that a document shares with a benchmark item point to the passage
-that may be a copy. Seeds that are far more common in the corpus than the item's others prove
-nothing and are left out. Smith-Waterman alignment of the passage's words with the item's then
-gives the share of the item that survives, with substitutions, gaps and insertions.
+that may be a copy. Smith-Waterman alignment of the passage's words with the item's then gives the
+share of the item that survives, with substitutions, gaps and insertions. Only passages that
+hold too few of the item's words to reach the wanted share are not aligned.
 
-One pass over the documents finds the seeds and cuts out the passages as word hashes, so texts
-are never shuffled. The benchmark travels to the documents in blocks of a bounded size.
+One pass over the documents finds and aligns the passages, so nothing is shuffled. The benchmark travels to the documents in blocks of a bounded size.
 """
 
 from __future__ import annotations
@@ -23,14 +22,14 @@ from cabflow.llm.shingles import chunks, shingle_hashes, word_hashes
 from cabflow.llm.tables import read, stored
 
 SEED_WORDS = 4
-#: A seed counts if at most this many times as many documents hold it as the item's median seed.
-COMMONNESS = 10
 #: Share of an item's words that an alignment must keep, after penalties, to be a leak.
 MIN_SCORE = 0.5
 #: Benchmark items sent to the executors at a time.
 BLOCK_ITEMS = 20_000
+#: Passages aligned at a time.
+ALIGNED = 256
 
-PASSAGES = "doc_id bigint, item_id bigint, start int, seeds array<bigint>, passage array<bigint>, item array<bigint>"
+LEAKS = "doc_id bigint, item_id bigint, score double, start int"
 
 
 def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
@@ -55,8 +54,9 @@ def padded(rows: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def shared_passages(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
-    """The passages of ``docs`` around seeds of ``items``: one row for each item and place."""
+def leaks_of(docs: DataFrame, items: list[tuple[int, str]], min_score: float) -> DataFrame:
+    """The passages of ``docs`` that keep ``min_score`` of one of ``items``: one row for each item
+    and place."""
     hashes, begins = word_hashes([text.encode() for _, text in items])
     words = [hashes[a:b] for a, b in zip(begins, begins[1:], strict=False)]
     seeds = [shingle_hashes(w, SEED_WORDS) for w in words if len(w) >= SEED_WORDS]
@@ -66,53 +66,41 @@ def shared_passages(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     order = np.argsort(flat, kind="stable")
     shared = docs.sparkSession.sparkContext.broadcast(([i for i, _ in items], words, flat[order], owner[order], place[order]))
 
-    def found(text: np.ndarray) -> Iterator[tuple[int, int, list[int], np.ndarray]]:
-        """Item, start, seeds and words of each passage of one text."""
+    def found(text: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Item, start and words of each passage of one text."""
         _, words, flat, owner, place = shared.value
         own = shingle_hashes(text, SEED_WORDS)
         first = np.searchsorted(flat, own, "left")
         hits = np.flatnonzero(flat[np.minimum(first, len(flat) - 1)] == own)
         last = np.searchsorted(flat, own[hits], "right")
-        pairs = sorted((owner[s], int(at) - place[s], own[at]) for at, a, b in zip(hits, first[hits], last, strict=True) for s in range(a, b))
+        pairs = sorted((owner[s], int(at) - place[s]) for at, a, b in zip(hits, first[hits], last, strict=True) for s in range(a, b))
         item = start = room = -1
-        held: list[np.uint64] = []
-        for who, begin, seed in pairs:
+        for who, begin in pairs:
             # Inserted and skipped words shift the place of later seeds by a little.
             if who != item or begin > start + room:
-                if held:
-                    yield item, start, held, text[max(0, start - room) : start + len(words[item]) + 2 * room]
-                item, start, room, held = who, begin, len(words[who]) // 4 + 2, []
-            held.append(seed)
-        if held:
-            yield item, start, held, text[max(0, start - room) : start + len(words[item]) + 2 * room]
+                item, start, room = who, begin, len(words[who]) // 4 + 2
+                yield item, max(0, int(start)), text[max(0, start - room) : start + len(words[item]) + 2 * room]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, words = shared.value[:2]
         for part, texts in chunks(batches):
             hashes, begins = word_hashes(texts)
-            rows = []
-            for doc_id, a, b in zip(part.column("doc_id").to_pylist(), begins, begins[1:], strict=False):
-                if b - a >= SEED_WORDS:
-                    for item, start, seeds, passage in found(hashes[a:b]):
-                        longs = (np.array(seeds, np.uint64), passage, words[item])
-                        rows.append((doc_id, ids[item], max(0, int(start)), *(x.view(np.int64) for x in longs)))
+            rows, distinct = [], {}
+            for row, (a, b) in enumerate(zip(begins, begins[1:], strict=False)):
+                for item, start, passage in found(hashes[a:b]) if b - a >= SEED_WORDS else ():
+                    # No alignment matches more words than the two have in common.
+                    if np.isin(words[item], passage).mean() >= min_score:
+                        rows.append((row, ids[item], start, distinct.setdefault((item, passage.tobytes()), len(distinct))))
             if rows:
-                lists = pa.list_(pa.int64())
-                kinds = [pa.int64(), pa.int64(), pa.int32(), lists, lists, lists]
-                columns = [pa.array(list(c), k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "start", "seeds", "passage", "item"])
+                pairs = [(words[item].view(np.int64), np.frombuffer(passage, np.int64)) for item, passage in distinct]
+                blocks = [tuple(zip(*pairs[i : i + ALIGNED], strict=True)) for i in range(0, len(pairs), ALIGNED)]
+                score = np.concatenate([align(padded(x), padded(y)) / np.array([len(w) for w in x]) for x, y in blocks])
+                row, item, start, pair = (np.array(c) for c in zip(*rows, strict=True))
+                columns = [part.column("doc_id").take(pa.array(row)), pa.array(item, pa.int64()), pa.array(score[pair]), pa.array(start, pa.int32())]
+                out = pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "score", "start"])
+                yield out.filter(pa.array(score[pair] >= min_score))
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.lower("text").alias("text")).mapInArrow(run, PASSAGES)
-
-
-def with_rare_seeds(passages: DataFrame) -> DataFrame:
-    """The passages that hold a seed not much more common than the median seed of their item."""
-    held = passages.select("doc_id", "item_id", F.explode(F.array_distinct("seeds")).alias("seed"))
-    seen = stored(held.groupBy("item_id", "seed").agg(F.count(F.lit(1)).alias("seen")), "seeds")
-    usual = seen.groupBy("item_id").agg(F.percentile_approx("seen", 0.5).alias("usual"))
-    rare = seen.join(usual, "item_id").where(F.col("seen") <= COMMONNESS * F.col("usual"))
-    rare = rare.groupBy("item_id").agg(F.collect_set("seed").alias("rare"))
-    return passages.join(rare, "item_id").where(F.arrays_overlap("seeds", "rare")).drop("rare")
+    return docs.select(F.col("doc_id").cast("bigint"), F.lower("text").alias("text")).mapInArrow(run, LEAKS)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -129,26 +117,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -
     for row in items:
         block.append(tuple(row))
         if len(block) == BLOCK_ITEMS:
-            parts.append(stored(shared_passages(docs, block), "passages"))
+            parts.append(stored(leaks_of(docs, block, min_score), "leaks"))
             block = []
     if block:
-        parts.append(stored(shared_passages(docs, block), "passages"))
+        parts.append(stored(leaks_of(docs, block, min_score), "leaks"))
     if not parts:
-        return spark.createDataFrame([], "doc_id bigint, item_id bigint, score double, start int")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                item, passage = ([x.values.to_numpy() for x in part.column(c)] for c in ("item", "passage"))
-                score = align(padded(item), padded(passage)) / np.array([len(x) for x in item])
-                kept = pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("item_id"), pa.array(score), part.column("start")],
-                    ["doc_id", "item_id", "score", "start"],
-                )
-                yield kept.filter(pa.array(score >= min_score))
-
-    rare = with_rare_seeds(reduce(DataFrame.union, parts))
-    return rare.mapInArrow(run, "doc_id bigint, item_id bigint, score double, start int")
+        return spark.createDataFrame([], LEAKS)
+    return reduce(DataFrame.union, parts)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

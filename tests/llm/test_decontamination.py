@@ -47,3 +47,12 @@ def test_edited_copies_and_odd_rows(spark):
     found = {(r["doc_id"], r["item_id"]): r["score"] for r in leaks(docs, benchmark).collect()}
     assert set(found) == {(0, 7), (1, 7), (2, 7), (3, 7)} and found[0, 7] == 1.0
     assert leaks(docs, benchmark.limit(0)).count() == leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_many_copies_of_one_edit(spark):
+    # Made up for the test: one exact copy, and twelve documents with the same edited copy.
+    item = [f"w{i}" for i in range(24)]
+    edited = [w if i % 6 != 5 else "other" for i, w in enumerate(item)]
+    docs = documents(spark, [" ".join(item), *(f"text {i} " + " ".join(edited) for i in range(12))])
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    assert {r["doc_id"] for r in leaks(docs, benchmark).collect()} == set(range(13))
