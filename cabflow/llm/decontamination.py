@@ -29,7 +29,7 @@ BLOCK_ITEMS = 20_000
 #: Passages aligned at a time.
 ALIGNED = 256
 
-LEAKS = "doc_id bigint, item_id bigint, score double, start int"
+LEAKS = "doc_id bigint, text_hash bigint, item_id bigint, score double, start int"
 
 
 def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
@@ -96,16 +96,19 @@ def leaks_of(docs: DataFrame, items: list[tuple[int, str]], min_score: float) ->
                 blocks = [tuple(zip(*pairs[i : i + ALIGNED], strict=True)) for i in range(0, len(pairs), ALIGNED)]
                 score = np.concatenate([align(padded(x), padded(y)) / np.array([len(w) for w in x]) for x, y in blocks])
                 row, item, start, pair = (np.array(c) for c in zip(*rows, strict=True))
-                columns = [part.column("doc_id").take(pa.array(row)), pa.array(item, pa.int64()), pa.array(score[pair]), pa.array(start, pa.int32())]
-                out = pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "score", "start"])
+                own = [part.column(c).take(pa.array(row)) for c in ("doc_id", "text_hash")]
+                columns = [*own, pa.array(item, pa.int64()), pa.array(score[pair]), pa.array(start, pa.int32())]
+                out = pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "item_id", "score", "start"])
                 yield out.filter(pa.array(score[pair] >= min_score))
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.lower("text").alias("text")).mapInArrow(run, LEAKS)
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), F.lower("text").alias("text"))
+    return rows.mapInArrow(run, LEAKS)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """``doc_id``, ``item_id``, ``score`` (0 to 1) and ``start`` (word position) of every passage
-    of ``docs`` that keeps at least ``min_score`` of a benchmark item's words.
+    """``doc_id``, ``text_hash``, ``item_id``, ``score`` (0 to 1) and ``start`` (word position) of
+    every passage of ``docs`` that keeps at least ``min_score`` of a benchmark item's words. The
+    hash tells apart texts whose ids are missing or repeat.
 
     Items are read ``BLOCK_ITEMS`` at a time and each block meets all documents. Words are
     separated by ASCII white space and compared in lower case. Null texts match nothing, nor do
@@ -128,4 +131,4 @@ def leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of the documents that copies a benchmark item, exactly or edited."""
-    return leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark")).drop("text_hash")

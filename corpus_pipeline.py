@@ -42,10 +42,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a copy of a benchmark item, exact or edited."""
-    leaking = decontamination.leaks(docs, read(spark, folder, "benchmark")).select(id_or_lowest(F.col("doc_id")).alias("_id")).distinct()
-    row = docs.select(F.struct(*docs.columns).alias("row"), id_or_lowest(F.col("doc_id")).alias("_id"))
-    return row.join(leaking, "_id", "left_anti").select("row.*")
+    """Drop documents that hold a copy of a benchmark item, exact or edited. Rows with the same
+    id and text are one document."""
+    found = decontamination.leaks(docs, read(spark, folder, "benchmark"))
+    leaking = found.select(id_or_lowest(F.col("doc_id")).alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    row = docs.select(F.struct(*docs.columns).alias("row"), id_or_lowest(F.col("doc_id")).alias("_id"), F.xxhash64("text").alias("_hash"))
+    return row.join(leaking, ["_id", "_hash"], "left_anti").select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -49,3 +49,12 @@ def test_odd_and_empty_tables(spark, sf001):
         kept = {r["decoded_sha256"] for r in docs.collect()}
         assert kept == ({hashlib.sha256((t or "").encode()).hexdigest() for t in ODD_TEXTS} if kept else set())
     assert not kept
+
+
+def test_a_leak_takes_only_its_own_text(spark, sf001):
+    leak = table(sf001, "benchmark")[0]["text"]
+    # Made up for the test: rows without an id, and two texts under one id.
+    rows = [(None, leak), (None, "a clean text of some words"), (5, f"{leak} again"), (5, "one more clean text of words")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001).collect()
+    assert {r["text"] for r in kept} == {rows[1][1], rows[3][1]}
