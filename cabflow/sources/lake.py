@@ -9,6 +9,11 @@ the middle of one leaves it in the ``_trash`` folder, where the read functions o
 this module still find it and from where the next write puts it back. One writer
 per table is assumed.
 
+Changes to single files of a partitioned table are listed in one small file first. Once that
+file is in place the change is decided, and whoever opens the table next completes it.
+
+A table stores its schema next to its data, so it keeps its columns when it holds no rows.
+
 File-system calls go through Hadoop's ``FileSystem`` API of the session, so the
 same code works on local disks, HDFS and object stores.
 """
@@ -16,16 +21,21 @@ same code works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 STAGING = "_staging"
 TRASH = "_trash"
 REPLACED = "_replaced"
+COMMITS = "_commits"
+DROPPED = "_dropped"
+SCHEMA_FILE = ".schema.json"
 
 
 # -- file-system helpers ------------------------------------------------------
@@ -116,9 +126,26 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return exists(spark, table) or _whole_set_aside(spark, table) is not None
 
 
+def stored_schema(spark: SparkSession, table: str) -> StructType | None:
+    """The columns that a table was created or written with."""
+    text = read_text(spark, f"{table.rstrip('/')}/{SCHEMA_FILE}")
+    return StructType.fromJson(json.loads(text)) if text else None
+
+
+def _store_schema(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Keep the columns of ``schema`` with the table, after those that it already has."""
+    known = stored_schema(spark, table)
+    if known is not None:
+        schema = StructType(known.fields + [f for f in schema.fields if f.name not in known.names])
+    if schema != known:
+        write_text(spark, f"{table.rstrip('/')}/{SCHEMA_FILE}", schema.json())
+
+
 def read_table(spark: SparkSession, table: str, schema=None) -> DataFrame:
-    """A lake table, also right after a write was interrupted. A missing table reads as empty
-    when ``schema`` is given."""
+    """A lake table, also right after a write was interrupted. A table without rows has the
+    columns it was stored with; a missing one reads as empty when ``schema`` is given."""
+    finish_changes(spark, table)
+    schema = schema if schema is not None else stored_schema(spark, _whole_set_aside(spark, table) or table)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     aside = _whole_set_aside(spark, table)
     if schema is not None and aside is None and not exists(spark, table):
@@ -168,6 +195,7 @@ def replace_partitions(
     table = table.rstrip("/")
     staged = _stage(df, table, partition_col)
     restore(spark, table)
+    _store_schema(spark, table, df.schema)
     run_trash = f"{table}/{TRASH}/{uuid.uuid4().hex}"
     try:
         for v in values:
@@ -205,6 +233,7 @@ def restore(spark: SparkSession, table: str) -> None:
     """Put back what an interrupted swap took away. Copies whose place is taken are moved out of
     the way, so that nothing brings them back later."""
     table = table.rstrip("/")
+    finish_changes(spark, table)
     aside = _whole_set_aside(spark, table)
     if aside is not None:
         rename(spark, aside, table)
@@ -227,23 +256,76 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, partition_col:
         writer = writer.partitionBy(partition_col)
     try:
         writer.parquet(staged)
+        _store_schema(spark, staged, df.schema)
         restore(spark, table)
         _swap(spark, staged, table, f"{parent}/{TRASH}-{name}-{token}")
     finally:
         remove(spark, staged)
 
 
+def replace_files(spark: SparkSession, staged: str, folder: str) -> None:
+    """Put a folder written just now in the place of ``folder``, which stays until it is there."""
+    old = f"{folder.rstrip('/')}-{TRASH}-{uuid.uuid4().hex}"
+    _swap(spark, staged, folder, old)
+
+
+def finish_changes(spark: SparkSession, table: str) -> None:
+    """Complete the file changes that an interrupted run had decided on."""
+    folder = f"{table.rstrip('/')}/{COMMITS}"
+    for name in sorted(list_names(spark, folder)):
+        if name.endswith(".json"):
+            for source, target in json.loads(read_text(spark, f"{folder}/{name}")):
+                if exists(spark, f"{table}/{source}"):
+                    rename(spark, f"{table}/{source}", f"{table}/{target}")
+            rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.json')}.done")
+
+
+def change_files(spark: SparkSession, df: DataFrame, table: str, partition_col: str, dropped: Iterable[str]) -> None:
+    """Add the rows of ``df`` to a partitioned table and take away its data files ``dropped``
+    (paths as in ``_metadata.file_path``); all other files stay as they are.
+
+    ``df`` may read the dropped files: it is staged before anything changes."""
+    table = table.rstrip("/")
+    staged = _stage(df, table, partition_col)
+    run = staged.rsplit("/", 1)[1]
+    folders = [p for p in list_names(spark, staged) if p.startswith(f"{partition_col}=")]
+    new = [f"{p}/{f}" for p in folders for f in list_names(spark, f"{staged}/{p}") if f.endswith(".parquet")]
+    old = ["/".join(path.split("/")[-2:]) for path in dropped]
+    moves = [(f"{STAGING}/{run}/{f}", f) for f in new] + [(f, f"{DROPPED}/{run}/{f}") for f in old]
+    commit = f"{table}/{COMMITS}/{run}"
+    write_text(spark, f"{commit}.new", json.dumps(moves))
+    rename(spark, f"{commit}.new", f"{commit}.json")
+    finish_changes(spark, table)
+    for path in (f"{commit}.done", staged, f"{table}/{DROPPED}/{run}"):
+        remove(spark, path)
+    for folder in (COMMITS, STAGING, DROPPED):
+        drop_empty(spark, f"{table}/{folder}")
+
+
 def create_table(spark: SparkSession, table: str, schema, partition_col: str | None = None) -> None:
-    """Create an empty typed table if the folder is missing (one empty data file
-    carries the schema)."""
-    if exists(spark, table):
+    """Create an empty typed table if it is missing; one that exists stays as it is."""
+    if table_exists(spark, table):
         return
     empty = spark.createDataFrame([], schema)
-    if partition_col:
-        fs, p = _path(spark, table)
-        fs.mkdirs(p)
-        return
-    empty.coalesce(1).write.mode("overwrite").parquet(table)
+    if partition_col is None:
+        replace_table(spark, empty.coalesce(1), table)
+    else:
+        _store_schema(spark, table, empty.schema)
+
+
+def clear_table(spark: SparkSession, table: str) -> None:
+    """Remove all rows of a table and keep its columns."""
+    empty = spark.createDataFrame([], read_table(spark, table).schema)
+    parts = [n for n in list_names(spark, table) if "=" in n]
+    if parts:
+        column = parts[0].split("=")[0]
+        replace_partitions(spark, empty, table, column, [p.split("=", 1)[1] for p in parts])
+    elif stored_files(spark, table):
+        replace_table(spark, empty.coalesce(1), table)
+
+
+def stored_files(spark: SparkSession, table: str) -> list[str]:
+    return [n for n in list_names(spark, table) if n.endswith(".parquet")]
 
 
 def append_table(df: DataFrame, table: str, columns: list[str] | None = None, partition_col: str | None = None) -> None:
@@ -253,6 +335,7 @@ def append_table(df: DataFrame, table: str, columns: list[str] | None = None, pa
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(table)
+    _store_schema(df.sparkSession, table, out.schema)
 
 
 def drop_empty(spark: SparkSession, path: str) -> None:
@@ -267,9 +350,7 @@ def drop_empty(spark: SparkSession, path: str) -> None:
 def record_output(spark: SparkSession, table: str, name: str, part: str | None = None) -> None:
     """Record a written table's row count and column names in a small JSON file
     under ``<table>/_runs/`` (hidden from readers of the table)."""
-    import json
-
-    df = spark.read.parquet(table)
+    df = read_table(spark, table)
     if part is not None:
         col, value = part.split("=", 1)
         df = df.where(F.col(col).cast("string") == value)
@@ -282,7 +363,7 @@ def table_summary(spark: SparkSession, table: str, name: str) -> DataFrame:
     """Row count, column names (partition columns last, as stored) and the size of
     the stored data files in MB (10^6 bytes), computed by one Spark job over the
     files' metadata."""
-    df = spark.read.parquet(table)
+    df = read_table(spark, table)
     files = df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"))
     per_file = files.groupBy("p").agg(F.count(F.lit(1)).alias("n"), F.first("s").alias("s"))
     return per_file.agg(
