@@ -7,6 +7,7 @@
     python -m cabflow dimension --lookup <zone CSV> --shapes <folder of zipped shapefiles> \
         --lake ... --warehouse ...
     python -m cabflow reports --warehouse <warehouse root>
+    python -m cabflow all --input <trip files> --lookup ... --shapes ... --lake ... --warehouse ...
 
 Trip inputs are folders of published monthly files, or tables that carry source_file and
 landed_at columns. The Spark session comes from the environment (spark-submit settings).
@@ -47,6 +48,9 @@ def main(argv: list[str] | None = None) -> None:
     rep = sub.add_parser("reports", help="rebuild the five stored reports")
     rep.add_argument("--warehouse", required=True)
     rep.add_argument("--day-tz", default="UTC")
+    everything = sub.add_parser("all", help="load all published files and rebuild the reports")
+    for name in ("--input", "--lookup", "--shapes", "--lake", "--warehouse"):
+        everything.add_argument(name, required=True)
     args = parser.parse_args(argv)
 
     spark = use_utc(SparkSession.builder.appName(f"cabflow-{args.command}").getOrCreate())
@@ -59,6 +63,8 @@ def main(argv: list[str] | None = None) -> None:
         loading.backfill_warehouse(spark, raw, args.lake, args.warehouse, args.start, args.end, args.run_id)
     elif args.command == "dimension":
         loading.load_dimension(spark, args.lookup, args.shapes, args.lake, args.warehouse)
+    elif args.command == "all":
+        loading.load_files_to_reports(spark, args.input, args.lookup, args.shapes, args.lake, args.warehouse).show()
     else:
         fact = warehouse.read_fact(spark, args.warehouse)
         dim = lake.read_table(spark, warehouse.wh_path(args.warehouse, warehouse.DIM))

@@ -6,8 +6,6 @@ Each job writes under a fresh folder of the shared checkpoint location (see
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.jobs.inputs import raw_trips
@@ -65,23 +63,19 @@ def backfill_trip_months(
     return out.select(*CLEAN_COLUMNS)
 
 
-def _month_of_file(source_file: str) -> str:
-    m = re.search(r"(\d{4})-(\d{2})\.parquet$", source_file)
-    if not m:
-        raise ValueError(f"not a monthly trip file name: {source_file}")
-    return f"{m.group(1)}-{m.group(2)}-01"
-
-
 def monthly_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monthly load for every delivery in landing order; the warehouse fact after."""
-    lake_root = new_work_dir(spark, "lake")
-    wh_root = new_work_dir(spark, "warehouse")
-    raw = raw_trips(spark, data_dir)
-    for source_file, landed_at in loading.deliveries_in_order(raw):
-        loading.load_delivery(spark, raw, _month_of_file(source_file), lake_root, wh_root, landed_at)
+    lake_root, wh_root = new_work_dir(spark, "lake"), new_work_dir(spark, "warehouse")
+    loading.load_all_deliveries(spark, raw_trips(spark, data_dir), lake_root, wh_root)
     return warehouse.read_fact(spark, wh_root)
 
 
+def monthly_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each run of the monthly load stored, and whether its steps add up."""
+    lake_root, wh_root = new_work_dir(spark, "lake"), new_work_dir(spark, "warehouse")
+    return loading.load_all_deliveries(spark, raw_trips(spark, data_dir), lake_root, wh_root)
+
+
 def upsert_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first deliveries as the warehouse fact, then upsert the later
     deliveries on trip_key; the stored fact after the upsert."""
@@ -169,3 +163,28 @@ def correct_redelivered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = deliveries.latest_versions(raw_trips(spark, data_dir))
     out = monthly.backfill_trip_months(spark, latest, root, DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH)
     return out.select(*CLEAN_COLUMNS)
+
+
+def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the fact and dimension tables, load them, create them again and empty them: the
+    columns that the emptied tables show, with the rows found after each step."""
+    root = new_work_dir(spark, "lake")
+
+    def rows(tables: dict[str, str]) -> dict[str, int]:
+        return {name: lake.read_table(spark, path).count() for name, path in tables.items()}
+
+    tables = monthly.create_star_schema(spark, root)
+    created = rows(tables)
+    monthly.backfill_trip_months(spark, raw_trips(spark, data_dir), root, DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH)
+    lake.replace_table(spark, dim_frame(spark, data_dir), tables["dim_locations"])
+    kept = rows(monthly.create_star_schema(spark, root))
+    for path in tables.values():
+        lake.clear_table(spark, path)
+    emptied = rows(tables)
+    columns = [
+        (name, i, column, kind, created[name], kept[name], emptied[name])
+        for name, path in tables.items()
+        for i, (column, kind) in enumerate(lake.read_table(spark, path).dtypes, 1)
+    ]
+    schema = "table_name string, position int, column_name string, column_type string, rows_created bigint, rows_kept bigint, rows_emptied bigint"
+    return spark.createDataFrame(columns, schema)

@@ -77,7 +77,8 @@ def locate_points(
     several shapes under one id, add no rows; points without coordinates are in no shape."""
     edges = polygon_edges(shapes, shape_id, rings)
     size = cell_size or mean_extent(edges) / CELLS_PER_POLYGON
-    here = points.withColumns({"_cell_x": F.floor(F.col(x) / size), "_cell_y": F.floor(F.col(y) / size)})
+    no_number = F.lit(None).cast("double")
+    here = points.withColumns({f"_cell_{c}": F.floor(F.nanvl(F.col(at).cast("double"), no_number) / size) for c, at in (("x", x), ("y", y))})
     cells = grid_cells(edges, size).withColumnsRenamed({"cell_x": "_cell_x", "cell_y": "_cell_y", "shapes": "_shapes"})
     found = F.array_distinct(F.transform(F.filter("_shapes", lambda s: holds(s, F.col(x), F.col(y))), lambda s: s["id"]))
     return here.join(cells, ["_cell_x", "_cell_y"], "left").select(*points.columns, F.explode_outer(found).alias(shape_id))

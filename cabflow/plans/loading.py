@@ -9,7 +9,8 @@ A delivery is a (source_file, landed_at) pair. Loading it:
 4. upserts the clean rows into the warehouse fact on trip_key.
 
 Every step replaces what a previous attempt of the same delivery wrote, so a
-rerun, or a restart after a stop at any step, ends with the same tables.
+rerun, or a restart after a stop at any step, ends with the same tables. Each run
+reports the rows that every step stored, and can add them to an audit table.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.functions.timeparts import file_month
 from cabflow.operators import cleaning, zones
 from cabflow.plans import monthly, warehouse
 from cabflow.sources import lake, landing
 from cabflow.sources.shapefile import decode_archives
+from cabflow.sources.trip_files import read_trip_files
 
 
 def delivery_rows(raw: DataFrame, month: str, landed_at: dt.datetime | None = None) -> DataFrame:
@@ -67,25 +70,63 @@ def load_delivery(
     lake_root: str,
     wh_root: str,
     landed_at: dt.datetime | None = None,
-) -> None:
+) -> dict[str, int]:
     """Land, clean, publish and upsert one delivery of month M's file; without ``landed_at``,
-    every delivery of it in ``raw``, in landing order."""
+    every delivery of it in ``raw``, in landing order. Returns the rows that each step of the
+    last delivery stored. A delivery without clean rows leaves an empty month published and the
+    warehouse as it was; one without any rows does nothing."""
     if landed_at is None:
+        counts = {}
         for _, landed in deliveries_in_order(delivery_rows(raw, month)):
-            load_delivery(spark, raw, month, lake_root, wh_root, landed)
-        return
+            counts = load_delivery(spark, raw, month, lake_root, wh_root, landed)
+        return counts
     rows = delivery_rows(raw, month, landed_at)
+    if rows.isEmpty():
+        return {}
     land_delivery(spark, rows, lake_root, month)
+    m = dt.date.fromisoformat(month[:10])
     raw_layer = monthly.table_path(lake_root, monthly.RAW_TABLE)
-    landed = lake.scan_partition(spark, raw_layer, "source_month", dt.date.fromisoformat(month[:10]))
-    landed = landed.where(F.col("landed_at") == F.lit(landed_at))
+    landed = lake.scan_partition(spark, raw_layer, "source_month", m).where(F.col("landed_at") == F.lit(landed_at))
     clean = cleaning.clean_trips(landed.drop("source_month"), month, ordered=True)
     clean_table = monthly.table_path(lake_root, monthly.CLEAN_TABLE)
-    m = [dt.date.fromisoformat(month[:10])]
-    lake.replace_partitions(spark, clean, clean_table, "source_month", m)
-    stored_clean = lake.scan_partition(spark, clean_table, "source_month", m[0])
+    lake.replace_partitions(spark, clean, clean_table, "source_month", [m])
+    stored_clean = lake.scan_partition(spark, clean_table, "source_month", m)
     monthly.publish_fact_month(spark, stored_clean, lake_root, month)
-    warehouse.upsert_fact(spark, stored_clean.select(*cleaning.FACT_COLUMNS), wh_root)
+    change = warehouse.upsert_fact(spark, stored_clean.select(*cleaning.FACT_COLUMNS), wh_root)
+    published = lake.scan_partition(spark, monthly.table_path(lake_root, monthly.FACT_TABLE), "source_month", m)
+    return {
+        "input_rows": landed.count(),
+        "clean_rows": stored_clean.count(),
+        "published_rows": published.count(),
+        "replaced_rows": change["replaced"],
+        "upserted_rows": change["upserted"],
+        "warehouse_rows": warehouse.read_fact(spark, wh_root).count(),
+    }
+
+
+AUDIT_TABLE = "load_audit"
+AUDIT_SCHEMA = """source_file string, landed_at timestamp, input_rows bigint, clean_rows bigint, published_rows bigint,
+    replaced_rows bigint, upserted_rows bigint, warehouse_rows bigint, adds_up boolean"""
+
+
+def load_all_deliveries(spark: SparkSession, raw: DataFrame, lake_root: str, wh_root: str) -> DataFrame:
+    """Load every delivery in ``raw``, in landing order, and return the audit of all loads so far.
+
+    Files that aren't monthly yellow trip files are passed over. The audit table in the
+    warehouse gets one row per run. ``adds_up`` says whether every clean row was published and
+    upserted, and whether the warehouse grew by the rows inserted less those replaced."""
+    table = warehouse.wh_path(wh_root, AUDIT_TABLE)
+    lake.create_table(spark, table, AUDIT_SCHEMA)
+    before = warehouse.read_fact(spark, wh_root).count()
+    for source_file, landed_at in deliveries_in_order(raw):
+        month = f"{source_file.removesuffix('.parquet')[-7:]}-01"
+        n = load_delivery(spark, raw, month, lake_root, wh_root, landed_at)
+        whole = n["clean_rows"] == n["published_rows"] == n["upserted_rows"]
+        grown = n["warehouse_rows"] == before - n["replaced_rows"] + n["upserted_rows"]
+        before = n["warehouse_rows"]
+        row = spark.createDataFrame([(source_file, landed_at, *n.values(), whole and grown)], AUDIT_SCHEMA)
+        lake.append_table(row.coalesce(1), table)
+    return lake.read_table(spark, table)
 
 
 def backfill_warehouse(
@@ -108,7 +149,15 @@ def load_dimension(spark: SparkSession, lookup_uri: str, shapes_uri: str, lake_r
 
 
 def deliveries_in_order(raw: DataFrame) -> list[tuple[str, dt.datetime]]:
-    """The (source_file, landed_at) deliveries, in landing order. One row per
-    delivery, so this list stays small however large the files are."""
-    rows = raw.groupBy("source_file", "landed_at").agg(F.count(F.lit(1)).alias("n")).orderBy("landed_at", "source_file")
-    return [(r["source_file"], r["landed_at"]) for r in rows.collect()]
+    """The (source_file, landed_at) deliveries of monthly yellow trip files, in landing order.
+    One row per delivery, so this list stays small however large the files are."""
+    rows = raw.where(file_month(F.col("source_file")).isNotNull()).groupBy("source_file", "landed_at").count()
+    return [(r["source_file"], r["landed_at"]) for r in rows.orderBy("landed_at", "source_file").collect()]
+
+
+def load_files_to_reports(spark: SparkSession, trips_uri: str, lookup_uri: str, shapes_uri: str, lake_root: str, wh_root: str) -> DataFrame:
+    """From published trip and zone files to the five stored reports; their row counts."""
+    load_all_deliveries(spark, read_trip_files(spark, trips_uri), lake_root, wh_root)
+    load_dimension(spark, lookup_uri, shapes_uri, lake_root, wh_root)
+    dim = lake.read_table(spark, warehouse.wh_path(wh_root, warehouse.DIM))
+    return warehouse.refresh_reports(spark, warehouse.read_fact(spark, wh_root), dim, wh_root)

@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.operators import cleaning
+from cabflow.schemas import CLEAN_SCHEMA, DIM_SCHEMA
 from cabflow.sources import lake
 
 RAW_TABLE = "raw/yellow_taxi_trips"
 CLEAN_TABLE = "clean/yellow_taxi_trips"
 FACT_TABLE = "gold/fact_trips"
+DIM_TABLE = "gold/dim_locations"
 BACKFILL_STATE = "_state/backfill"
 
 
@@ -77,6 +79,15 @@ def scan_trip_month(spark: SparkSession, lake_root: str, month: str) -> DataFram
     return lake.scan_partition(spark, table, "source_month", dt.date.fromisoformat(month[:10]))
 
 
+def create_star_schema(spark: SparkSession, lake_root: str) -> dict[str, str]:
+    """Create the published fact and the location dimension, typed and empty, where they are
+    missing; the folder of each table."""
+    fact, dim = table_path(lake_root, FACT_TABLE), table_path(lake_root, DIM_TABLE)
+    lake.create_table(spark, fact, CLEAN_SCHEMA, "source_month")
+    lake.create_table(spark, dim, DIM_SCHEMA)
+    return {"fact_trips": fact, "dim_locations": dim}
+
+
 def publish_fact_month(spark: SparkSession, clean_month: DataFrame, lake_root: str, month: str) -> None:
     """Replace month M of the published fact with ``clean_month``; an empty frame
     clears the month. Other months are untouched."""

@@ -137,6 +137,10 @@ DIM_COLUMNS = [
     "latitude",
 ]
 
+DIM_SCHEMA = T.StructType(
+    [T.StructField(c, t) for c, t in zip(DIM_COLUMNS, [T.IntegerType(), *[T.StringType()] * 2, *[T.FloatType()] * 4], strict=True)]
+)
+
 # Code dictionaries: code -> label, as published with the trip record layout.
 VENDOR_LABELS = {1: "Creative Mobile Technologies", 2: "VeriFone Inc."}
 RATECODE_LABELS = {
