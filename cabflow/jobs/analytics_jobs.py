@@ -7,11 +7,13 @@ plan (see ``trips.clean_backfill_frame``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cabflow.jobs.inputs import raw_trips, zone_lookup, zone_shapes
+from cabflow.jobs.inputs import raw_trips, read_table, zone_lookup, zone_shapes
 from cabflow.jobs.trips import clean_backfill_frame, dim_frame, warehouse_fact_frame
-from cabflow.operators import analytics, approx, deliveries, geo, graph, models, quality, zones
+from cabflow.operators import analytics, approx, deliveries, geo, graph, models, quality, weather, zones
 from cabflow.schemas import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH
+from cabflow.session import materialize
 
 
 def revenue_by_month_and_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,3 +184,16 @@ def trip_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most trips under way at one moment of each date."""
     return analytics.peak_trips_in_progress(clean_backfill_frame(spark, data_dir))
+
+
+def zone_hour_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour of every pickup zone with its trips and its weather."""
+    first = F.lit(DEFAULT_FIRST_MONTH).cast("timestamp")
+    last = F.add_months(F.lit(DEFAULT_LAST_MONTH).cast("date"), 1).cast("timestamp") - F.expr("interval 1 hour")
+    return weather.every_hour_with_weather(clean_backfill_frame(spark, data_dir), read_table(spark, data_dir, "hourly_weather"), first, last)
+
+
+def demand_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pickups per zone with the weather known before the hour."""
+    counts = materialize(weather.pickups_per_hour(clean_backfill_frame(spark, data_dir)))
+    return weather.hours_with_known_weather(counts, read_table(spark, data_dir, "hourly_weather"))

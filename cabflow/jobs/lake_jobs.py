@@ -76,6 +76,12 @@ def monthly_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_all_deliveries(spark, raw_trips(spark, data_dir), lake_root, wh_root)
 
 
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the five stored reports showed after each delivery."""
+    lake_root, wh_root = new_work_dir(spark, "lake"), new_work_dir(spark, "warehouse")
+    return loading.load_with_reports(spark, raw_trips(spark, data_dir), dim_frame(spark, data_dir), lake_root, wh_root)
+
+
 def upsert_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first deliveries as the warehouse fact, then upsert the later
     deliveries on trip_key; the stored fact after the upsert."""

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from cabflow.jobs.inputs import raw_trips
 from cabflow.plans import loading, warehouse
 from cabflow.session import new_work_dir
+from cabflow.sources import lake
 from cabflow.streaming import trips_stream as S
 
 
 def replay_deliveries(spark: SparkSession, raw: DataFrame, landing: str, runs: list[Callable[[], object]]) -> None:
-    """Land each delivery in landing order, then run every stream to completion."""
-    for source_file, landed_at in loading.deliveries_in_order(raw):
+    """Land each delivery in landing order, then run every stream to completion. Without
+    deliveries the streams run once over nothing."""
+    for source_file, landed_at in loading.deliveries_in_order(raw) or [(None, None)]:
         delivery = raw.where((F.col("source_file") == source_file) & (F.col("landed_at") == F.lit(landed_at)))
         delivery.write.mode("append").parquet(landing)
         for start in runs:
@@ -85,7 +87,7 @@ def stream_late_rows_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
         return S.start_append_stream(agg, out, f"{lay.checkpoints}/windowed_counts")
 
     replay_deliveries(spark, raw_trips(spark, data_dir), lay.landing, [_clean_run(spark, lay), agg_run])
-    return spark.read.parquet(out).drop("batch_id")
+    return lake.read_table(spark, out).drop("batch_id")
 
 
 def stream_first_seen_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,41 @@ def total_trip_per_day_and_hour(fact: DataFrame, day_tz: str = "UTC") -> DataFra
     )
 
 
+TOTAL_KEYS = ["payment_type", "pickup_location_id", "day", "hour", "is_tipped"]
+
+
+def trip_totals(fact: DataFrame, keys: tuple[str, ...] = (), day_tz: str = "UTC") -> DataFrame:
+    """Trips and revenue per group that any of the five reports tells apart, and per ``keys``.
+    There are at most a few hundred thousand groups, however many trips."""
+    return (
+        fact.select(
+            *keys,
+            "payment_type",
+            "pickup_location_id",
+            weekday_name(F.col("pickup_datetime"), day_tz).alias("day"),
+            hour_of_day(F.col("pickup_datetime")).cast("int").alias("hour"),
+            F.coalesce(F.col("tip_amount") > 0, F.lit(False)).alias("is_tipped"),
+            F.col("total_amount").cast("double").alias("total_amount"),
+        )
+        .groupBy(*keys, *TOTAL_KEYS)
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+    )
+
+
+def reports_from_totals(totals: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
+    """The five reports as sums of ``trip_totals``."""
+    trips = F.sum("trips")
+    by_zone = join_fact_dim(totals.groupBy("pickup_location_id").agg(trips.alias("trips")), dim.select("location_id", "zone"))
+    band = bucket_label(F.floor(F.col("hour") / 2).cast("int"), 2)
+    return {
+        "payment_count_per_type": totals.groupBy("payment_type").agg(trips.alias("count")),
+        "pickup_zone_count": by_zone.groupBy("zone").agg(trips.alias("count")),
+        "total_revenue_per_day": totals.groupBy("day").agg(round_money(F.sum("revenue")).alias("total_revenue")),
+        "total_tips_per_2_hours": totals.where("is_tipped").groupBy(band.alias("time_range")).agg(trips.alias("count")),
+        "total_trip_per_day_and_hour": totals.groupBy("day", "hour").agg(trips.alias("trip_count")),
+    }
+
+
 def all_reports(fact: DataFrame, dim: DataFrame, day_tz: str = "UTC") -> dict[str, DataFrame]:
     return {
         "payment_count_per_type": payment_count_per_type(fact),

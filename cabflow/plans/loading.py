@@ -104,6 +104,13 @@ def load_delivery(
     }
 
 
+def month_of_name(source_file: str) -> str:
+    """The month key in the name of a monthly trip file."""
+    return f"{source_file.removesuffix('.parquet')[-7:]}-01"
+
+
+PAST_REPORTS_TABLE = "past_reports"
+PAST_REPORTS_SCHEMA = "source_file string, landed_at timestamp, report string, group_1 string, group_2 string, value double"
 AUDIT_TABLE = "load_audit"
 AUDIT_SCHEMA = """source_file string, landed_at timestamp, input_rows bigint, clean_rows bigint, published_rows bigint,
     replaced_rows bigint, upserted_rows bigint, warehouse_rows bigint, adds_up boolean"""
@@ -119,7 +126,7 @@ def load_all_deliveries(spark: SparkSession, raw: DataFrame, lake_root: str, wh_
     lake.create_table(spark, table, AUDIT_SCHEMA)
     before = warehouse.read_fact(spark, wh_root).count()
     for source_file, landed_at in deliveries_in_order(raw):
-        month = f"{source_file.removesuffix('.parquet')[-7:]}-01"
+        month = month_of_name(source_file)
         n = load_delivery(spark, raw, month, lake_root, wh_root, landed_at)
         whole = n["clean_rows"] == n["published_rows"] == n["upserted_rows"]
         grown = n["warehouse_rows"] == before - n["replaced_rows"] + n["upserted_rows"]
@@ -129,6 +136,21 @@ def load_all_deliveries(spark: SparkSession, raw: DataFrame, lake_root: str, wh_
     return lake.read_table(spark, table)
 
 
+def load_with_reports(spark: SparkSession, raw: DataFrame, dim: DataFrame, lake_root: str, wh_root: str) -> DataFrame:
+    """Load every delivery and bring the five stored reports up to date after each; what they
+    showed after every delivery, as kept in the table of past reports."""
+    table = warehouse.wh_path(wh_root, PAST_REPORTS_TABLE)
+    lake.create_table(spark, table, PAST_REPORTS_SCHEMA)
+    for source_file, landed_at in deliveries_in_order(raw):
+        month = month_of_name(source_file)
+        load_delivery(spark, raw, month, lake_root, wh_root, landed_at)
+        warehouse.update_reports(spark, [dt.date.fromisoformat(month)], dim, wh_root)
+        shown = warehouse.report_rows(spark, wh_root)
+        delivery = F.lit(source_file).alias("source_file"), F.lit(landed_at).alias("landed_at")
+        lake.append_table(shown.select(*delivery, *shown.columns).coalesce(1), table)
+    return lake.read_table(spark, table)
+
+
 def backfill_warehouse(
     spark: SparkSession, raw: DataFrame, lake_root: str, wh_root: str, start: str, end: str, run_id: str | None = None
 ) -> None:

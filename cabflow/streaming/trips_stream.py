@@ -37,10 +37,13 @@ from cabflow.operators.cleaning import (
     with_source_month,
 )
 from cabflow.plans import warehouse
+from cabflow.operators.loads import warehouse_fact
 from cabflow.schemas import CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from cabflow.sources import lake
 
 DEDUP_KEYS = ["source_month", *RAW_COLUMNS]
+#: Two hashes of the raw columns; rows that share both are equal.
+ROW_HASHES = ["hash_1", "hash_2"]
 STORED_CLEAN_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
 
@@ -67,6 +70,12 @@ def raw_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | N
     return reader.parquet(landing)
 
 
+def with_row_hashes(rows: DataFrame) -> DataFrame:
+    """Add ``ROW_HASHES``. Hashing skips nulls, so which columns are null is hashed too."""
+    nulls = F.concat(*[F.isnull(c).cast("int").cast("string") for c in RAW_COLUMNS])
+    return rows.withColumns({name: F.xxhash64(F.lit(name), nulls, *RAW_COLUMNS) for name in ROW_HASHES})
+
+
 Tallies = dict[str, Callable[[DataFrame], DataFrame]]
 
 
@@ -77,22 +86,21 @@ def clean_stream_batch(
     a batch's clean rows; they are stored per batch too, so a replayed batch counts once."""
     seen_schema = T.StructType(
         with_source_month(spark.createDataFrame([], RAW_SCHEMA)).select(*DEDUP_KEYS).schema.fields
-        + [T.StructField("batch_id", T.LongType())]
+        + [T.StructField(c, T.LongType()) for c in [*ROW_HASHES, "batch_id"]]
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         valid = with_source_month(batch).where(valid_trip_condition()).select(*DEDUP_KEYS).dropDuplicates()
-        valid = valid.persist()
+        valid = with_row_hashes(valid).persist()
         months = [r["source_month"] for r in valid.select("source_month").distinct().collect()]
         if months:
             earlier = (
                 spark.read.schema(seen_schema)
                 .parquet(seen)
                 .where(F.col("source_month").isin(months) & (F.col("batch_id") < batch_id))
-                .select(*DEDUP_KEYS)
+                .select("source_month", *ROW_HASHES)
             )
-            cond = [valid[c].eqNullSafe(earlier[c]) for c in DEDUP_KEYS]
-            new = valid.join(earlier, cond, "left_anti")
+            new = valid.join(earlier, ["source_month", *ROW_HASHES], "left_anti")
         else:
             new = valid
         new = new.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -113,6 +121,8 @@ def start_clean_stream(
 ):
     """Start the clean stream; it stops by itself once the files present are done."""
     _ensure_dir(spark, fact)
+    for path, build in (tallies or {}).items():
+        _create_changes(build(spark.createDataFrame([], CLEAN_SCHEMA)), path)
     return (
         raw_stream(spark, landing)
         .writeStream.foreachBatch(clean_stream_batch(spark, fact, seen, tallies))
@@ -140,8 +150,15 @@ def _changes_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _create_changes(rows: DataFrame, path: str) -> None:
+    """A change table that can be read before its first batch."""
+    schema = T.StructType(rows.schema.fields + [T.StructField("batch_id", T.LongType())])
+    lake.create_table(rows.sparkSession, path, schema, "batch_id")
+
+
 def start_update_stream(agg: DataFrame, changes: str, checkpoint: str):
     """Run an aggregate in update mode, appending each batch's changed groups."""
+    _create_changes(agg, changes)
     return (
         agg.writeStream.outputMode("update")
         .foreachBatch(_changes_sink(changes))
@@ -153,7 +170,7 @@ def start_update_stream(agg: DataFrame, changes: str, checkpoint: str):
 
 def current_values(spark: SparkSession, changes: str, keys: list[str]) -> DataFrame:
     """The latest row of each group in a change table."""
-    df = spark.read.parquet(changes)
+    df = lake.read_table(spark, changes)
     values = [c for c in df.columns if c not in keys and c != "batch_id"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
@@ -161,7 +178,7 @@ def current_values(spark: SparkSession, changes: str, keys: list[str]) -> DataFr
 
 def summed(spark: SparkSession, tally: str, keys: list[str]) -> DataFrame:
     """Totals over all batches of a tally of the clean stream."""
-    df = spark.read.parquet(tally)
+    df = lake.read_table(spark, tally)
     values = [c for c in df.columns if c not in keys and c != "batch_id"]
     return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
 
@@ -202,6 +219,7 @@ def windowed_counts_with_watermark(clean: DataFrame, delay: str = "1 day", width
 
 
 def start_append_stream(agg: DataFrame, out: str, checkpoint: str):
+    _create_changes(agg, out)
     return (
         agg.writeStream.outputMode("append")
         .foreachBatch(_changes_sink(out))
@@ -236,12 +254,11 @@ def finish_first_seen(current: DataFrame) -> DataFrame:
 def start_upsert_stream(spark: SparkSession, landing: str, wh_root: str, checkpoint: str):
     """Upsert each micro-batch's clean rows into the warehouse fact on trip_key.
 
-    Rows equal in the raw columns within the batch are kept once; the upsert
-    itself is idempotent, so a replayed batch leaves the same fact."""
+    A batch may hold several deliveries; as if they were loaded one by one, each key keeps the
+    rows of its latest. The upsert is idempotent, so a replayed batch leaves the same fact."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        valid = with_source_month(batch).where(valid_trip_condition()).select(*DEDUP_KEYS).dropDuplicates()
-        warehouse.upsert_fact(spark, to_fact_shape(valid).drop("source_month"), wh_root)
+        warehouse.upsert_fact(spark, warehouse_fact(batch), wh_root)
 
     return (
         raw_stream(spark, landing)

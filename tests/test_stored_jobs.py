@@ -4,8 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cabflow.jobs import analytics_jobs, lake_jobs, stream_jobs, trips
+from cabflow.operators import loads, reports
 
 
 def bag(df):
@@ -75,3 +77,18 @@ def test_cash_classifier_ranks_cash_first(spark, sf001):
     cash = rows["is_cash"] == 1
     area = (ranks[cash].sum() - cash.sum() * (cash.sum() + 1) / 2) / (cash.sum() * (~cash).sum())
     assert area >= 0.85
+
+
+def test_reports_after_each_delivery(spark, sf0001):
+    found = lake_jobs.report_history(spark, sf0001).collect()
+    raw = spark.read.parquet(f"{sf0001}/taxi_trips.parquet")
+    dim = trips.dim_frame(spark, sf0001)
+    deliveries = sorted({(r["landed_at"], r["source_file"]) for r in found})
+    assert len(deliveries) == raw.select("source_file", "landed_at").distinct().count()
+    for landed_at, source_file in (deliveries[0], deliveries[-2], deliveries[-1]):
+        shown = {(r["report"], r["group_1"], r["group_2"]): r["value"] for r in found if r["landed_at"] == landed_at}
+        fact = loads.warehouse_fact(raw.where(F.col("landed_at") <= F.lit(landed_at)))
+        want = {}
+        for name, df in reports.all_reports(fact, dim).items():
+            want |= {(name, r[0], str(r[1]) if len(r) > 2 else None): float(r[-1]) for r in df.collect()}
+        assert shown == pytest.approx(want)

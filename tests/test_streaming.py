@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from cabflow.jobs import stream_jobs
 from cabflow.operators import analytics, cleaning
 from cabflow.operators.loads import warehouse_fact
+from cabflow.plans import warehouse
+from cabflow.streaming import trips_stream
 from tests.rows import raw_frame, raw_row
 
 
@@ -60,3 +62,17 @@ def test_stream_upsert_equals_ordered_loads(spark, monkeypatch):
     got = stream_jobs.stream_upsert_fact(spark, "unused")
     want = warehouse_fact(raw)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_empty_streams_give_empty_results(spark, monkeypatch):
+    patch_input(monkeypatch, spark, raw_frame(spark, []))
+    for job in ("stream_daily_revenue", "stream_first_seen_trip_keys", "stream_zone_hour_counts", "stream_late_rows_watermark"):
+        assert getattr(stream_jobs, job)(spark, "unused").count() == 0
+
+
+def test_two_deliveries_in_one_batch(spark, tmp_dir):
+    raw = small_table(spark)
+    raw.write.parquet(f"{tmp_dir}/landing")
+    trips_stream.start_upsert_stream(spark, f"{tmp_dir}/landing", f"{tmp_dir}/wh", f"{tmp_dir}/checkpoint").awaitTermination()
+    got, want = warehouse.read_fact(spark, f"{tmp_dir}/wh"), warehouse_fact(raw)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
