@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 #: Labelled rows that a classifier learns from, at most (in expectation, with little spread).
 SAMPLE_ROWS = 20_000
+#: Hash values that a sample takes its share of: so many that no share of a real table rounds to none.
+SHARES = 10**15
+
+
+def share_limit(wanted: int, rows: int) -> int:
+    """The hash value, out of ``SHARES``, below which about ``wanted`` of ``rows`` fall."""
+    return SHARES * wanted // rows
 
 
 def held_out(doc_id: Column) -> Column:
@@ -20,8 +27,8 @@ def sampled(rows: DataFrame, key: str, max_rows: int = SAMPLE_ROWS) -> DataFrame
     count = rows.count()
     if count <= max_rows:
         return rows
-    share = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000))
-    return rows.where(share < int(1_000_000 * max_rows / count))
+    share = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(SHARES))
+    return rows.where(share < share_limit(max_rows, count))
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = SAMPLE_ROWS) -> DataFrame:

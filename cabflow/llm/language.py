@@ -16,14 +16,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from cabflow.llm.labelled import held_out
+from cabflow.llm.labelled import SHARES, held_out, share_limit
+from cabflow.llm.shingles import chunks
 from cabflow.llm.tables import read
 
-#: Documents per language that the trigram counts are learned from, and trigrams kept, at most.
+#: Documents that the trigrams of each language are counted in, and trigrams kept of each, at most.
 SAMPLE_DOCUMENTS = 2_000
-TRIGRAMS = 200_000
+TRIGRAMS = 50_000
 SWITCH_PENALTY = 12.0
 CACHED_WORDS = 300_000
 UNKNOWN = "und"
@@ -119,8 +121,8 @@ def learn(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> WordScores
     rows = dict(map(tuple, known.groupBy("lang").count().collect()))
     if not rows:
         return None
-    share = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1_000_000))
-    limits = F.create_map(*[F.lit(x) for lang, n in rows.items() for x in (lang, 1_000_000 * max_documents // n)])
+    share = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(SHARES))
+    limits = F.create_map(*[F.lit(x) for lang, n in rows.items() for x in (lang, share_limit(max_documents, n))])
     words = (
         known.where(share < F.element_at(limits, F.col("lang")))
         .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
@@ -131,7 +133,8 @@ def learn(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> WordScores
     padded = F.concat(F.lit(" "), F.col("word"), F.lit(" "))
     parts = F.transform(F.sequence(F.lit(1), F.char_length("word")), lambda i: F.substring(padded, i, F.lit(3)))
     counts = words.select("lang", "count", F.explode(parts).alias("part")).groupBy("lang", "part").agg(F.sum("count").alias("n"))
-    kept = counts.orderBy(F.desc("n"), "lang", "part").limit(TRIGRAMS).collect()
+    rank = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("n"), "part"))
+    kept = counts.withColumn("rank", rank).where(F.col("rank") <= TRIGRAMS).collect()
     return WordScores([(r["lang"], r["part"], r["n"]) for r in kept]) if kept else None
 
 
@@ -151,7 +154,8 @@ def identify(docs: DataFrame, model: WordScores | None, penalty: float = SWITCH_
     ``spans`` (runs of words of one language) for every row.
 
     Text that is null or has no letter is ``und`` with score 0 and no spans, and so is every
-    text if there was nothing to learn from."""
+    text if there was nothing to learn from. Repeated rows give repeated results, an empty table
+    gives none, and texts are labelled whole, about 2 MB at a time."""
     packed = docs.select(F.col("doc_id").cast("bigint"), "text")
     schema = "doc_id bigint, lang_pred string, score double, spans array<struct<first_word int, words int, lang string>>"
     if model is None:
@@ -179,8 +183,8 @@ def identify(docs: DataFrame, model: WordScores | None, penalty: float = SWITCH_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 2_000) for i in range(0, batch.num_rows, 2_000)):
-                languages, shares, spans = zip(*label(part.column("text").to_pylist()), strict=True)
+            for part, texts in chunks([batch]):
+                languages, shares, spans = zip(*label([t.decode() for t in texts]), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(languages), pa.array(shares, pa.float64()), pa.array(spans, SPANS)],
                     ["doc_id", "lang_pred", "score", "spans"],

@@ -100,7 +100,8 @@ def score(docs: DataFrame, labels: DataFrame, corpus: DataFrame | None = None, m
     """``docs`` with ``quality``, the probability (0 to 1) that a row's text is worth keeping.
 
     The trees learn from at most ``max_rows`` labelled rows of ``corpus`` (``docs`` if not
-    given). Null text counts as empty. Without both labels every score is 1."""
+    given). Null text counts as empty, repeated rows get equal scores, and a column ``quality``
+    that ``docs`` already has is replaced. Without both labels every score is 1."""
     trees = learn(training_rows(docs if corpus is None else corpus, labels, "quality", max_rows))
     if trees is None:
         return docs.withColumn("quality", F.lit(1.0))

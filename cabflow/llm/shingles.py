@@ -34,9 +34,9 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the batches with their texts as UTF-8 bytes, about ``CHUNK_BYTES`` at a time.
-    Null text is empty."""
+    Null text is empty; binary values stay as they are."""
     for batch in batches:
-        texts = [(t or "").encode() for t in batch.column(column).to_pylist()]
+        texts = [t.encode() if isinstance(t, str) else t or b"" for t in batch.column(column).to_pylist()]
         first = held = 0
         for i, text in enumerate(texts):
             if held and held + len(text) > CHUNK_BYTES:

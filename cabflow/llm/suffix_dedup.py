@@ -2,9 +2,12 @@
 
 Any string of ``length`` bytes holds a smallest 64-byte gram (by hash), the same wherever the
 string stands. Consecutive strings with the same smallest gram form a fragment; equal strings are
-always in fragments of the same gram. Fragments whose gram occurs once are settled. The others
-are merged where equal and dealt to tasks by gram, and each task builds one suffix array over its
-fragments: strings that repeat stand next to each other there. The array runs over words instead
+always in fragments of the same gram. Fragments whose gram occurs once hold no repeat, and where
+all fragments of a gram are equal, every string repeats. The others are merged where equal and
+dealt to tasks by gram, and each task builds one suffix array over its fragments: strings that
+repeat stand next to each other there. A gram with more fragments than one task should hold, as
+in a passage that a third of all texts share, is split again by the smallest gram under another
+hash, which equal strings have in common too. The array runs over words instead
 of bytes, which orders the suffixes at word starts exactly as a byte-wise one; strings that begin
 inside a word are told apart by the rest of that word and the place of the suffix behind it.
 """
@@ -29,13 +32,16 @@ GRAM = 64
 #: Bytes of fragments per suffix array.
 TASK_BYTES = 3_000_000
 
+#: How often a gram with too many fragments is split before a task takes it as it is.
+MOST_SPLITS = 8
+
 #: Words end with white space or with the first byte of a character of three bytes or more.
 BREAKS = (np.arange(256) <= 32) | (np.arange(256) >= 0xE0)
 
 
-def fragments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+def fragments(texts: list[bytes], length: int, seed: int = 0) -> tuple[np.ndarray, ...]:
     """Text number, start, number of strings, gram hash and digest of all fragments, and whether
-    the gram stands more than once in ``texts``."""
+    the gram stands more than once in ``texts``. Each ``seed`` orders the grams anew."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
     begins = np.cumsum(sizes) - sizes
@@ -55,7 +61,7 @@ def fragments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
         if part & length:
             whole += hashes[part][done : done + count] * np.uint64(shift)
             done, shift = done + part, shift * factors[part] % 2**64
-    grams = low = mix(hashes[GRAM])
+    grams = low = mix(hashes[GRAM] + np.uint64(seed) * BASE)
     reach, span = 1, length - GRAM + 1
     while 2 * reach <= span:
         low, reach = np.minimum(low[:-reach], low[reach:]), 2 * reach
@@ -84,17 +90,17 @@ def fragments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return owner, starts - begins[owner], counts, low[starts], digest, np.isin(low[starts], values[times > 1])
 
 
-def fragment_rows(docs: DataFrame, length: int) -> DataFrame:
-    """The fragments of every row of ``docs``, which comes from ``with_row_key``."""
+def fragment_rows(texts: DataFrame, length: int, seed: int) -> DataFrame:
+    """The fragments of every row of ``texts`` (``_id``, ``_hash``, ``_text``, ``copies``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in chunks(batches, "_text"):
-            owner, start, count, gram, digest, twice = fragments(texts, length)
-            ids = [part.column(c).take(pa.array(owner)) for c in ("_id", "_hash")]
+        for part, values in chunks(batches, "_text"):
+            owner, start, count, gram, digest, twice = fragments(values, length, seed)
+            ids = [part.column(c).take(pa.array(owner)) for c in ("_id", "_hash", "copies")]
             numbers = [pa.array(x, pa.int32()) for x in (start, count)] + [pa.array(x.view(np.int64)) for x in (gram, digest)]
-            yield pa.RecordBatch.from_arrays([*ids, *numbers, pa.array(twice)], ["_id", "_hash", "start", "count", "gram", "digest", "twice"])
+            yield pa.RecordBatch.from_arrays([*ids, *numbers, pa.array(twice)], ["_id", "_hash", "copies", "start", "count", "gram", "digest", "twice"])
 
-    return docs.mapInArrow(run, "_id bigint, _hash bigint, start int, count int, gram bigint, digest bigint, twice boolean")
+    return texts.mapInArrow(run, "_id bigint, _hash bigint, copies bigint, start int, count int, gram bigint, digest bigint, twice boolean")
 
 
 def words_of(data: np.ndarray, ends: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,34 +198,54 @@ def repeated_ranges(parts: DataFrame, length: int) -> DataFrame:
     return parts.groupBy("task").applyInArrow(run, "gram bigint, digest bigint, found array<bigint>")
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeats_of(texts: DataFrame, length: int, task_bytes: int, seed: int = 0) -> DataFrame:
+    """``_id``, ``_hash`` and ``found``, the ranges of starts of strings that occur more than once,
+    for each of ``texts`` that has any. A text with ``copies`` counts as often."""
+    own = stored(fragment_rows(texts, length, seed), "fragments")
+    shared = own.groupBy("gram").agg(F.sum("copies").alias("places"), F.max("twice").alias("gram_twice")).where("places > 1 or gram_twice")
+    open_rows = own.join(shared.select("gram", "gram_twice"), "gram")
+    distinct = stored(
+        open_rows.groupBy("gram", "digest", "gram_twice").agg(
+            F.sum("copies").alias("copies"), F.min(F.struct("_id", "_hash", "start", "count")).alias("first")
+        ).select("gram", "digest", "gram_twice", "copies", "first.*"),
+        "distinct-fragments",
+    )
+    sizes = distinct.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.sum(F.col("count") + length).alias("gram_bytes"))
+    sized = distinct.join(sizes, "gram")
+    alone = (F.col("kinds") == 1) & ~F.col("gram_twice")
+    settled = sized.where(alone).select("gram", "digest", F.array(F.lit(0), F.col("count")).cast("array<bigint>").alias("found"))
+    too_large = F.col("gram_bytes") > task_bytes
+    total, large = sizes.agg(F.sum("gram_bytes"), F.count_if(too_large)).first()
+    cut = F.expr(f"substring(cast(_text as binary), start + 1, count + {length - 1})").alias("bytes")
+    unlike = sized.where(~alone).select("gram", "digest", "count", "copies", "_id", "_hash", "start", too_large.alias("large"))
+    parts = unlike.join(texts.select("_id", "_hash", "_text"), ["_id", "_hash"]).select("gram", "digest", "count", "copies", "large", cut)
+    if large and seed < MOST_SPLITS:
+        parts = stored(parts, "fragment-bytes")
+        again = parts.where("large").select(F.col("gram").alias("_id"), F.col("digest").alias("_hash"), F.col("bytes").alias("_text"), "copies")
+        split = repeats_of(again, length, task_bytes, seed + 1)
+        settled = settled.unionByName(split.select(F.col("_id").alias("gram"), F.col("_hash").alias("digest"), "found"))
+        parts = parts.where("not large")
+    tasks = math.ceil((total or 0) / task_bytes) or 1
+    dealt = parts.drop("large").withColumn("task", F.pmod(F.xxhash64("gram"), F.lit(tasks)))
+    found = stored(repeated_ranges(dealt, length).unionByName(settled), "repeated-ranges")
+    return (
+        own.join(found, ["gram", "digest"])
+        .select("_id", "_hash", F.transform("found", lambda x: x + F.col("start")).alias("found"))
+        .groupBy("_id", "_hash")
+        .agg(F.flatten(F.collect_set("found")).alias("found"))
+    )
+
+
+def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Per row of ``docs``: ``_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
     ``kept``, the remaining bytes.
 
     A byte goes if a string of ``length`` bytes covers it that also starts anywhere else, in the
     same text or another, judged on the texts as they came. Repeated rows are copies like any
-    others. Null texts are empty; shorter texts stay whole."""
+    others, also without an id. Null texts are empty; shorter texts stay whole. A text of any
+    length is searched whole, and an empty table gives an empty result."""
     rows = with_row_key(docs)
-    by_gram = W.partitionBy("gram")
-    own = fragment_rows(rows, length).withColumn("places", F.count(F.lit(1)).over(by_gram))
-    open_rows = stored(own.where("places > 1 or twice").drop("places", "twice"), "fragments")
-    distinct = open_rows.groupBy("gram", "digest").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("_id", "_hash", "start", "count")).alias("first")
-    )
-    distinct = stored(distinct.select("gram", "digest", "copies", "first.*"), "distinct-fragments")
-    total = distinct.agg(F.sum(F.col("count") + length)).first()[0] or 0
-    tasks = math.ceil(total / TASK_BYTES) or 1
-    cut = F.expr(f"substring(cast(_text as binary), start + 1, count + {length - 1})")
-    parts = distinct.join(rows, ["_id", "_hash"]).select(
-        F.pmod(F.xxhash64("gram"), F.lit(tasks)).alias("task"), "gram", "digest", "count", "copies", cut.alias("bytes")
-    )
-    found = stored(repeated_ranges(parts, length), "repeated-ranges")
-    per_row = (
-        open_rows.join(found, ["gram", "digest"])
-        .select("_id", "_hash", F.transform("found", lambda x: x + F.col("start")).alias("found"))
-        .groupBy("_id", "_hash")
-        .agg(F.flatten(F.collect_set("found")).alias("found"))
-    )
+    per_row = repeats_of(rows.withColumn("copies", F.lit(1).cast("bigint")), length, task_bytes)
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in chunks(batches, "_text"):

@@ -58,7 +58,7 @@ def learn(training: DataFrame) -> PipelineModel | None:
     """A model of ``training`` (``text``, ``label``); None if it lacks one of the two labels."""
     words = SQLTransformer(statement=WORDS)
     hashed = HashingTF(numFeatures=HASHED_TERMS, inputCol="words", outputCol="terms")
-    texts = training.withColumn("text", F.coalesce("text", F.lit(""))).dropDuplicates(["text"])
+    texts = training.withColumn("text", F.coalesce("text", F.lit(""))).groupBy("text").agg(F.max("label").alias("label"))
     terms = hashed.transform(words.transform(texts))
     rows = stored(terms.select("terms", "label", F.xxhash64("text").alias("digest"), F.expr(SKETCH).alias("sketch")), "toxicity-terms")
     by_label = without_near_copies(rows).groupBy("label").agg(F.count(F.lit(1)), Summarizer.numNonZeros(F.col("terms"))).collect()
@@ -77,13 +77,14 @@ def score(docs: DataFrame, labels: DataFrame, corpus: DataFrame | None = None, m
     """``docs`` with ``toxicity``, the probability (0 to 1) that a row's text is toxic.
 
     The model learns from at most ``max_rows`` labelled rows of ``corpus`` (``docs`` if not
-    given). Null text counts as empty and gets the score of a text without known terms. If the
-    labels hold only one class or none, every score is 0."""
+    given). Null text counts as empty and gets the score of a text without known terms. Equal
+    texts with different labels count as toxic. A column ``toxicity`` that ``docs`` already has
+    is replaced. If the labels hold only one class or none, every score is 0."""
     model = learn(training_rows(docs if corpus is None else corpus, labels, "toxic", max_rows))
     if model is None:
         return docs.withColumn("toxicity", F.lit(0.0))
     packed = docs.select(F.struct(*docs.columns).alias("row"), F.col("text"))
-    scored = model.transform(packed).select("row.*", vector_to_array("probability")[1].alias("toxicity"))
+    scored = model.transform(packed).select(*(f"row.`{c}`" for c in docs.columns if c != "toxicity"), vector_to_array("probability")[1].alias("toxicity"))
     return scored
 
 

@@ -1,7 +1,10 @@
 import itertools
+import random
 
 import numpy as np
 
+from cabflow.llm import language
+from cabflow.llm.labelled import share_limit
 from cabflow.llm.language import document_languages, identify, learn, viterbi
 from tests.llm.rows import ODD_TEXTS, documents, table, with_clashing_columns
 
@@ -38,3 +41,19 @@ def test_mixed_scripts_and_odd_rows(spark, sf001):
     assert len(rows) == 2 + len(ODD_TEXTS)
     assert identify(docs.limit(0), model).count() == 0
     assert {r["lang_pred"] for r in identify(docs, learn(docs.limit(0))).collect()} == {"und"}
+
+
+def test_small_language_keeps_its_trigrams(spark, monkeypatch):
+    # Made up for the test: one language with thousands of trigrams beside one with a few documents.
+    rng = random.Random(1)
+    large = [" ".join("".join(rng.choices("abcdefghijklmnopqrs", k=7)) for _ in range(40)) for _ in range(300)]
+    small = ["tuvwx wxtuv vwxtu " * 3] * 5
+    docs = documents(spark, large + small).selectExpr("doc_id", "text", "if(doc_id < 300, 'large', 'small') lang")
+    monkeypatch.setattr(language, "TRIGRAMS", 100)
+    found = identify(documents(spark, ["tuvwx vwxtu wxtuv"]), learn(docs)).first()
+    assert found["lang_pred"] == "small"
+
+
+def test_no_share_rounds_to_none():
+    for rows in (10**10, 10**13):
+        assert share_limit(2_000, rows) > 0
