@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.tables import read
 from cabflow.session import new_work_dir
+from cabflow.sources import lake
 
 SLOTS = 4096
 
@@ -69,6 +70,17 @@ def rebalance(current: list[int], sizes: list[int], shards: int) -> list[int]:
     return out
 
 
+def latest_map(spark: SparkSession, root: str) -> tuple[int, list[int]]:
+    """Version and slots of the newest map under ``root``; version -1 if there is none."""
+    versions = [int(n.split("=")[1]) for n in lake.list_names(spark, root) if n.startswith("version=")]
+    # A version counts once its write is complete.
+    done = [v for v in versions if lake.exists(spark, f"{root.rstrip('/')}/version={v}/_SUCCESS")]
+    if not done:
+        return -1, []
+    rows = spark.read.parquet(f"{root.rstrip('/')}/version={max(done)}").orderBy("virtual_slot").collect()
+    return max(done), [r["shard"] for r in rows]
+
+
 def store_map(spark: SparkSession, root: str, version: int, current: list[int]) -> DataFrame:
     """Write one version of the map under ``root`` and return it: ``virtual_slot``, ``shard``."""
     table = spark.range(0, len(current), 1, 1).select(
@@ -102,11 +114,15 @@ def place(records: DataFrame, slot_map: DataFrame) -> DataFrame:
 def shard_documents(docs: DataFrame, shards: int = 8, root: str | None = None) -> DataFrame:
     """Every row of ``docs`` with its shard (0 to ``shards`` - 1) and its position there.
 
-    Shards get near equal bytes. The map is stored as version 0 under ``root``. Null text has
-    size 1, null and repeated ids are rows like others, an empty table gives an empty result."""
+    Shards get near equal bytes. If ``root`` holds a map already, its next version is an edit of
+    the newest one, so that only the slots move that must; else it gets version 0. Null text has
+    size 1, null and repeated ids are rows like others, texts may have any length, and an empty
+    table gives an empty result."""
     spark = docs.sparkSession
     records = with_slots(docs)
-    slot_map = store_map(spark, root or new_work_dir(spark, "slot-map"), 0, assign(slot_bytes(records), shards))
+    root, sizes = root or new_work_dir(spark, "slot-map"), slot_bytes(records)
+    version, current = latest_map(spark, root)
+    slot_map = store_map(spark, root, version + 1, rebalance(current, sizes, shards) if current else assign(sizes, shards))
     return place(records, slot_map)
 
 

@@ -1,7 +1,7 @@
 import hashlib
 from collections import defaultdict
 
-from cabflow.llm.line_dedup import LineRuns, drop_repeated_lines, line_hashes, repeated_line_report
+from cabflow.llm.line_dedup import LineRuns, clean_batch, drop_repeated_lines, line_hashes, repeated_line_report
 from cabflow.llm.tables import with_row_key
 from tests.llm.rows import ODD_TEXTS, documents, table, with_clashing_columns
 
@@ -55,3 +55,23 @@ def test_runs_are_merged_by_level(spark, tmp_dir):
         runs.add(line_hashes(with_row_key(documents(spark, ["a line that every batch has"] * 10, first)), 20))
     assert [len(level) for level in runs.levels] == [1, 0, 1]
     assert [(r["_docs"], r["_keeper"]) for r in runs.keys().collect()] == [(50, 49)]
+
+
+def test_later_batches_know_the_earlier_ones(spark, tmp_dir):
+    texts = [f"line number {i % 7} of all documents\nline number {i} of its own text" for i in range(30)]
+    for first in (0, 10, 20):
+        # A new list each time, as in another session.
+        runs = LineRuns(spark, f"{tmp_dir}/runs", fanout=2)
+        found = sorted(tuple(r) for r in clean_batch(documents(spark, texts[first : first + 10], first), runs).collect())
+        whole = drop_repeated_lines(documents(spark, texts[: first + 10])).where(f"_id >= {first}").collect()
+        assert found == sorted(tuple(r) for r in whole)
+    assert runs.batches == 3
+
+
+def test_text_of_very_many_lines(spark):
+    # Made up for the test: a hundred thousand shared lines, every second one also in a later document.
+    lines = [f"shared line number {i} of the text" for i in range(100_000)]
+    docs = documents(spark, ["\n".join(lines)] * 2 + ["\n".join(lines[::2])])
+    found = {r["_id"]: (r["_lines"], r["_dropped"], r["_kept"]) for r in drop_repeated_lines(docs).collect()}
+    assert found[0] == (100_000, 50_000, "\n".join(lines[1::2]))
+    assert found[2] == (50_000, 0, "\n".join(lines[::2]))

@@ -1,6 +1,6 @@
 import zlib
 
-from cabflow.llm.sharding import assign, balanced_shards, rebalance, shard_documents
+from cabflow.llm.sharding import assign, balanced_shards, latest_map, rebalance, shard_documents
 from tests.llm.rows import ODD_TEXTS, documents, table, with_clashing_columns
 
 
@@ -36,3 +36,13 @@ def test_rebalancing_moves_only_the_new_share():
     assert max(loads) - min(loads) < 0.02 * max(loads)
     assert moved < sum(sizes) / 9 * 1.1
     assert set(rebalance(grown, sizes, 8)) == set(range(8))
+
+
+def test_next_version_edits_the_stored_map(spark, sf001, tmp_dir):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    shards = lambda n: {r["doc_id"]: (r["shard"], r["size"]) for r in shard_documents(docs, n, f"{tmp_dir}/map").collect()}
+    first, again, grown = shards(8), shards(8), shards(9)
+    moved = lambda a, b: sum(a[i][1] for i in a if a[i][0] != b[i][0]) / sum(size for _, size in a.values())
+    assert moved(first, again) < 0.05
+    assert {b[0] for i, b in grown.items() if b[0] != again[i][0]} >= {8} and moved(again, grown) < 0.2
+    assert latest_map(spark, f"{tmp_dir}/map")[0] == 2
