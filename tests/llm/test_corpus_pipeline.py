@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cabflow.llm.bpe import TOKENIZER_FILE
-from tests.llm.rows import ODD_TEXTS, documents, table
+from tests.llm.rows import ODD_TEXTS, documents, table, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +58,12 @@ def test_a_leak_takes_only_its_own_text(spark, sf001):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001).collect()
     assert {r["text"] for r in kept} == {rows[1][1], rows[3][1]}
+
+
+def test_columns_of_any_name_pass_through(spark, sf001):
+    docs = with_clashing_columns(documents(spark, ["one text of a few words", None, ""]))
+    docs = docs.selectExpr("*", *(f"'kept' AS {c}" for c in ("toxicity", "row", "no_text", "label", "words", "component", "_lines", "_drop")))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, sf001)
+        assert found.columns == docs.columns and sorted(map(str, found.collect())) == sorted(map(str, docs.collect()))
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, sf001).count() == 3
