@@ -4,6 +4,11 @@ Each stage takes ``(spark, docs, folder)``, works on all rows that the stage bef
 returns a DataFrame; ``folder`` holds the tables of labels and of benchmark items. ``run``
 writes every stage's result to the shared work folder and hands it to the next stage as read
 from there, so a lost executor never costs more than the stage that runs.
+
+In every stage a null text counts as empty: it is not toxic, repeats no line, has no near
+duplicate, leaks nothing and has no tokens. Rows without an id are documents of their own if
+their texts differ. Further columns pass through unchanged, whatever their names, and an empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -19,15 +24,16 @@ from cabflow.llm.tables import id_or_lowest, read, stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
-    scored = toxicity.score(docs, read(spark, folder, "labels"))
-    return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    scored = toxicity.score(packed, read(spark, folder, "labels"))
+    return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take lines that many documents share out of all but the newest; ``n_chars`` follows."""
-    others = F.struct(F.col("text").isNull().alias("_no_text"), *(c for c in docs.columns if c != "text")).alias("row")
-    found = line_dedup.drop_repeated_lines(docs, others)
-    text = F.when(~F.col("row._no_text"), F.col("_kept"))
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    found = line_dedup.drop_repeated_lines(docs, others, F.col("text").isNull().alias("no_text"))
+    text = F.when(~F.col("no_text"), F.col("_kept"))
     n_chars = F.when(F.col("_dropped") > 0, F.char_length("_kept").cast("bigint")).otherwise(F.col("row.n_chars"))
     changed = {"text": text, "n_chars": n_chars}
     return found.select(*(changed.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns))
