@@ -203,7 +203,7 @@ def repeats_of(texts: DataFrame, length: int, task_bytes: int, seed: int = 0) ->
     for each of ``texts`` that has any. A text with ``copies`` counts as often."""
     own = stored(fragment_rows(texts, length, seed), "fragments")
     shared = own.groupBy("gram").agg(F.sum("copies").alias("places"), F.max("twice").alias("gram_twice")).where("places > 1 or gram_twice")
-    open_rows = own.join(shared.select("gram", "gram_twice"), "gram")
+    open_rows = stored(own.join(shared.select("gram", "gram_twice"), "gram"), "open-fragments")
     distinct = stored(
         open_rows.groupBy("gram", "digest", "gram_twice").agg(
             F.sum("copies").alias("copies"), F.min(F.struct("_id", "_hash", "start", "count")).alias("first")
@@ -229,7 +229,7 @@ def repeats_of(texts: DataFrame, length: int, task_bytes: int, seed: int = 0) ->
     dealt = parts.drop("large").withColumn("task", F.pmod(F.xxhash64("gram"), F.lit(tasks)))
     found = stored(repeated_ranges(dealt, length).unionByName(settled), "repeated-ranges")
     return (
-        own.join(found, ["gram", "digest"])
+        open_rows.join(found, ["gram", "digest"])
         .select("_id", "_hash", F.transform("found", lambda x: x + F.col("start")).alias("found"))
         .groupBy("_id", "_hash")
         .agg(F.flatten(F.collect_set("found")).alias("found"))
