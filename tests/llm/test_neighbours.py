@@ -1,6 +1,6 @@
 import numpy as np
 
-from cabflow.llm.neighbours import VantageTree, embedding_neighbours, nearest
+from cabflow.llm.neighbours import SharedTop, VantageTree, embedding_neighbours, nearest
 from tests.llm.rows import table
 
 
@@ -44,3 +44,20 @@ def test_odd_vectors(spark):
     found = sorted(tuple(r) for r in nearest(docs, docs).collect())
     assert found == [(0, 1, 7, 0.0), (0, 2, 6, 1.0), (6, 1, 0, 1.0), (6, 2, 7, 1.0), (7, 1, 0, 0.0), (7, 2, 6, 1.0)]
     assert nearest(docs.limit(0), docs).count() == 0
+
+
+def test_queries_skip_far_shards_and_miss_nothing(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(30, 6))[rng.integers(0, 30, 4000)] * 9 + rng.normal(size=(4000, 6)) * 0.1
+    vectors[1000:2300] = vectors[0]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    queries = rows.where("vec_id % 50 = 0")
+    found = {}
+    for r in nearest(rows, queries, 5, shard_rows=200).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert found == {q: [i for i, _ in brute_force(np.arange(4000), vectors, q, 5)] for q in range(0, 4000, 50)}
+    relaxed = {(r["query_id"], r["vec_id"]) for r in nearest(rows, queries, 5, 0.5, shard_rows=200).collect()}
+    assert len(relaxed & {(q, i) for q, own in found.items() for i in own}) >= 0.9 * 5 * len(found)
+    top = SharedTop(vectors, 200)
+    sent, _ = top.reached(vectors[::50], np.full(80, 0.5))
+    assert top.shards >= 8 and len(sent) < 0.5 * 80 * top.shards
