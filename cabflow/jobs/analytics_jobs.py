@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabflow.jobs.inputs import raw_trips, read_table, zone_lookup, zone_shapes
 from cabflow.jobs.trips import clean_backfill_frame, dim_frame, warehouse_fact_frame
-from cabflow.operators import analytics, approx, deliveries, geo, graph, models, quality, weather, zones
+from cabflow.operators import analytics, approx, cleaning, deliveries, geo, graph, models, quality, shared_rides, weather, zones
 from cabflow.schemas import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH
 from cabflow.session import materialize
 
@@ -197,3 +197,13 @@ def demand_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pickups per zone with the weather known before the hour."""
     counts = materialize(weather.pickups_per_hour(clean_backfill_frame(spark, data_dir)))
     return weather.hours_with_known_weather(counts, read_table(spark, data_dir, "hourly_weather"))
+
+
+def dashboard_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.dashboard_subtotals(warehouse_fact_frame(spark, data_dir), dim_frame(spark, data_dir))
+
+
+def shared_ride_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides that trips at the amounts of their last delivery could save by sharing."""
+    latest = deliveries.latest_versions(raw_trips(spark, data_dir))
+    return shared_rides.shared_ride_potential(cleaning.clean_trips(latest))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabflow.jobs.inputs import raw_trips
 from cabflow.jobs.trips import DEFAULT_MONTH, dim_frame
 from cabflow.operators import cleaning, deliveries, loads
-from cabflow.plans import loading, monthly, warehouse
+from cabflow.plans import history, loading, monthly, warehouse
 from cabflow.schemas import CLEAN_COLUMNS, DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH, FACT_COLUMNS
 from cabflow.session import new_work_dir
 from cabflow.sources import lake
@@ -171,6 +171,20 @@ def correct_redelivered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*CLEAN_COLUMNS)
 
 
+def fact_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the warehouse fact's rows, with the time it was valid."""
+    return history.load_history(spark, raw_trips(spark, data_dir), new_work_dir(spark, "warehouse"))
+
+
+def warehouse_rebuild_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the fact grown by monthly loads differs from one rebuilt from all raw files."""
+    lake_root, wh_root, rebuilt_root = (new_work_dir(spark, n) for n in ("lake", "warehouse", "rebuild"))
+    raw = raw_trips(spark, data_dir)
+    loading.load_all_deliveries(spark, raw, lake_root, wh_root)
+    rebuilt = monthly.backfill_trip_months(spark, raw, rebuilt_root, DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH)
+    return history.compare_with_rebuild(spark, rebuilt, wh_root)
+
+
 def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the fact and dimension tables, load them, create them again and empty them: the
     columns that the emptied tables show, with the rows found after each step."""

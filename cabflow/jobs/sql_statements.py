@@ -243,3 +243,30 @@ SELECT m.source_file, m.landed_at, count(*) AS rows,
 FROM m JOIN firsts f ON m.source_file = f.source_file
 WHERE m.landed_at > f.first_landed
 GROUP BY 1, 2"""
+
+DASHBOARD_SUBTOTALS_SQL = f"""{_DIM},
+b AS (SELECT location_id, min(borough) AS borough FROM dim GROUP BY 1),
+t AS (SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS source_month, borough AS pickup_borough, payment_type,
+        total_amount, pickup_location_id
+      FROM ({WAREHOUSE_FACT_SQL}) f LEFT JOIN b ON f.pickup_location_id = b.location_id)
+SELECT source_month, pickup_borough, payment_type, grouping(source_month) = 1 AS all_months,
+  grouping(pickup_borough) = 1 AS all_boroughs, grouping(payment_type) = 1 AS all_payments, count(*) AS trips,
+  round_even(sum(CAST(total_amount AS DOUBLE)), 2) AS revenue, count(DISTINCT pickup_location_id) AS active_zones
+FROM t GROUP BY CUBE (source_month, pickup_borough, payment_type) HAVING count(*) > 0"""
+
+# Clean rows of every delivery, each valid until the next delivery that holds its trip key.
+FACT_TRIP_HISTORY_SQL = f"""SELECT * EXCLUDE (source_month, landed_at), landed_at AS valid_from,
+  min(landed_at) OVER (PARTITION BY trip_key ORDER BY landed_at
+    RANGE BETWEEN INTERVAL 1 MICROSECOND FOLLOWING AND UNBOUNDED FOLLOWING) AS valid_to
+FROM (SELECT {_FACT_PROJECTION}, landed_at
+      FROM (SELECT DISTINCT source_file, landed_at, {_FILE_MONTH} AS m, {_RAW} FROM taxi_trips) d
+      WHERE {_VALID}) c"""
+
+WAREHOUSE_REBUILD_CHECK_SQL = f"""WITH both_sides AS (
+  SELECT *, 1 AS w, 0 AS r FROM ({WAREHOUSE_FACT_SQL}) f
+  UNION ALL BY NAME SELECT * EXCLUDE (source_month), 0 AS w, 1 AS r FROM ({CLEAN_BACKFILL_SQL}) c
+), n AS (SELECT * EXCLUDE (w, r), sum(w) AS w, sum(r) AS r FROM both_sides GROUP BY ALL)
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS source_month, CAST(sum(w) AS BIGINT) AS warehouse_rows,
+  CAST(sum(r) AS BIGINT) AS rebuilt_rows, CAST(sum(greatest(w - r, 0)) AS BIGINT) AS only_warehouse,
+  CAST(sum(greatest(r - w, 0)) AS BIGINT) AS only_rebuilt
+FROM n GROUP BY 1"""

@@ -51,6 +51,29 @@ def borough_flow_matrix(clean: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_subtotals(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Trips, revenue and active pickup zones for every combination of month, pickup borough and
+    payment type, and for every subtotal over them. The ``all_`` columns mark what a subtotal
+    spans, which tells it from a group of NULLs.
+
+    The trips are reduced to one row per month, payment type and zone first, so the eight
+    groupings repeat that small table and not the fact."""
+    month = F.trunc("pickup_datetime", "month").alias("source_month")
+    per_zone = fact.groupBy(month, "payment_type", "pickup_location_id").agg(_count().alias("n"), _dsum("total_amount").alias("amount"))
+    boroughs = borough_of_ids(dim).withColumnRenamed("borough", "pickup_borough")
+    named = per_zone.join(boroughs, F.col("pickup_location_id") == F.col("location_id"), "left")
+    levels = {"source_month": "all_months", "pickup_borough": "all_boroughs", "payment_type": "all_payments"}
+    return (
+        named.cube(*levels)
+        .agg(
+            *[(F.grouping(c) == 1).alias(flag) for c, flag in levels.items()],
+            F.sum("n").alias("trips"),
+            round_money(F.sum("amount")).alias("revenue"),
+            F.count_distinct("pickup_location_id").alias("active_zones"),
+        )
+    )
+
+
 def tip_rate_by_hour_and_payment(clean: DataFrame) -> DataFrame:
     tip = F.col("tip_amount").cast("double")
     fare = F.col("fare_amount").cast("double")

@@ -5,6 +5,7 @@ Layout under a lake root::
     <lake>/raw/yellow_taxi_trips/source_month=YYYY-MM-01/    raw rows as delivered
     <lake>/clean/yellow_taxi_trips/source_month=.../          clean rows
     <lake>/gold/fact_trips/source_month=.../                  the published fact
+    <lake>/rejected/trip_csv_lines/source_month=.../          CSV lines that could not be loaded
 
 A month is the unit of replacement: each write replaces exactly the months it
 names (see ``cabflow.sources.lake.replace_partitions``).
@@ -19,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.operators import cleaning
-from cabflow.schemas import CLEAN_SCHEMA, DIM_SCHEMA
-from cabflow.sources import lake
+from cabflow.schemas import CLEAN_SCHEMA, DIM_SCHEMA, RAW_COLUMNS, RAW_TYPES
+from cabflow.session import new_work_dir
+from cabflow.sources import csv_lines, lake
 
 RAW_TABLE = "raw/yellow_taxi_trips"
 CLEAN_TABLE = "clean/yellow_taxi_trips"
 FACT_TABLE = "gold/fact_trips"
 DIM_TABLE = "gold/dim_locations"
+REJECTED_LINES_TABLE = "rejected/trip_csv_lines"
 BACKFILL_STATE = "_state/backfill"
 
 
@@ -135,6 +138,27 @@ def backfill_trip_months(
     return read_fact_months(spark, lake_root, months)
 
 
+def load_csv_months(spark: SparkSession, location: str, lake_root: str) -> DataFrame:
+    """Clean and publish the months of the yellow CSV files in a folder; these months read back.
+
+    All files of a month are cleaned together, and replace what was published for it; other months
+    stay. Lines that can't be loaded are stored with the reason. Files without a month in their
+    path are passed over."""
+    lines = csv_lines.read_lines(spark, location, new_work_dir(spark, "csv-lines"))
+    month = csv_lines.month_of_path(F.col("path")).alias("source_month")
+    months = [r[0] for r in lines.select("path").distinct().select(month).distinct().where("source_month is not null").collect()]
+
+    def of_months(rows: DataFrame) -> DataFrame:
+        return rows.select("*", month).where(F.col("source_month").isNotNull())
+
+    rejected = of_months(csv_lines.reject_trip_csv_lines(lines))
+    lake.replace_partitions(spark, rejected, table_path(lake_root, REJECTED_LINES_TABLE), "source_month", months)
+    raw = of_months(csv_lines.load_trip_csv(lines)).select("source_month", *[F.col(c).cast(RAW_TYPES[c]) for c in RAW_COLUMNS])
+    clean = cleaning.clean_trips(raw, ordered=True)
+    lake.replace_partitions(spark, clean, table_path(lake_root, FACT_TABLE), "source_month", months)
+    return read_fact_months(spark, lake_root, months)
+
+
 def read_fact_months(spark: SparkSession, lake_root: str, months: list[dt.date]) -> DataFrame:
     table = table_path(lake_root, FACT_TABLE)
     return lake.read_table(spark, table).where(F.col("source_month").isin(months))

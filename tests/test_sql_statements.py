@@ -37,6 +37,7 @@ CASES = [
     ("airport_trip_summary", analytics_jobs.airport_trip_summary, R.AIRPORT_TRIP_SUMMARY_SQL),
     ("duplicate_trip_keys", analytics_jobs.duplicate_trip_keys, R.DUPLICATE_TRIP_KEYS_SQL),
     ("trip_month_coverage", analytics_jobs.trip_month_coverage, MONTH_COVERAGE_SQL),
+    ("dashboard_subtotals", analytics_jobs.dashboard_subtotals, R.DASHBOARD_SUBTOTALS_SQL),
     ("redelivery_changes", analytics_jobs.redelivery_changes, R.REDELIVERY_CHANGES_SQL),
 ]
 
