@@ -4,6 +4,7 @@
         --lake <lake root> --warehouse <warehouse root> [--landed-at <timestamp>]
     python -m cabflow backfill --start 2023-10-01 --end 2024-03-01 --input ... --lake ... \
         --warehouse ...
+    python -m cabflow csv-load --input <folder of CSV files> --lake <lake root>
     python -m cabflow dimension --lookup <zone CSV> --shapes <folder of zipped shapefiles> \
         --lake ... --warehouse ...
     python -m cabflow reports --warehouse <warehouse root>
@@ -20,7 +21,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from cabflow.plans import loading, warehouse
+from cabflow.plans import loading, monthly, warehouse
 from cabflow.session import use_utc
 from cabflow.sources import lake
 from cabflow.sources.trip_files import read_trip_files
@@ -42,6 +43,9 @@ def main(argv: list[str] | None = None) -> None:
     back.add_argument("--lake", required=True)
     back.add_argument("--warehouse", required=True)
     back.add_argument("--run-id", default=None)
+    text = sub.add_parser("csv-load", help="clean and publish the months of CSV trip files")
+    text.add_argument("--input", required=True)
+    text.add_argument("--lake", required=True)
     dim = sub.add_parser("dimension", help="land the zone files and load the location dimension")
     for name in ("--lookup", "--shapes", "--lake", "--warehouse"):
         dim.add_argument(name, required=True)
@@ -61,6 +65,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "backfill":
         raw = read_trip_files(spark, args.input)
         loading.backfill_warehouse(spark, raw, args.lake, args.warehouse, args.start, args.end, args.run_id)
+    elif args.command == "csv-load":
+        monthly.load_csv_months(spark, args.input, args.lake).groupBy("source_month").count().orderBy("source_month").show()
     elif args.command == "dimension":
         loading.load_dimension(spark, args.lookup, args.shapes, args.lake, args.warehouse)
     elif args.command == "all":
