@@ -285,8 +285,8 @@ def duplicate_trip_keys(clean: DataFrame) -> DataFrame:
     """Keys on two or more rows, with their row count and distinct-row count.
 
     Two aggregates: per distinct row, then per key. Clean trips come
-    hash-partitioned on trip_key (see ``cleaning.clean_trips``), which satisfies
-    both groupings, so neither adds a shuffle.
+    hash-partitioned on their pickup time (see ``cleaning.clean_trips``), which
+    satisfies the first grouping; the second shuffles keys and counts alone.
     """
     cols = clean.columns
     per_row = clean.groupBy(*cols).agg(_count().alias("n"))

@@ -7,7 +7,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,11 +47,12 @@ def add_to_history(spark: SparkSession, clean: DataFrame, landed_at: dt.datetime
     table = wh_path(wh_root, HISTORY)
     lake.create_table(spark, table, HISTORY_SCHEMA, MONTH_COL)
     lake.restore(spark, table)
-    staged = f"{table}/{lake.STAGING}/batch-{uuid.uuid4().hex}"
     period = {"valid_from": F.lit(landed_at).cast("timestamp"), "valid_to": F.lit(None).cast("timestamp")}
-    with_storage_month(clean).withColumns(period).select(*HISTORY_SCHEMA.names).write.parquet(staged)
+    arrived = with_storage_month(clean).withColumns(period).select(*HISTORY_SCHEMA.names)
+    staged = [lake.stage(arrived.sortWithinPartitions(MONTH_COL, "pickup_datetime"), table, MONTH_COL)]
+    ready = False
     try:
-        batch = spark.read.schema(HISTORY_SCHEMA).parquet(staged)
+        batch = spark.read.schema(HISTORY_SCHEMA).parquet(staged[0])
         months = [r[MONTH_COL] for r in batch.select(MONTH_COL).distinct().collect()]
         if not months:
             return
@@ -61,14 +61,16 @@ def add_to_history(spark: SparkSession, clean: DataFrame, landed_at: dt.datetime
         held = held.select("trip_key", F.col("_metadata.file_path").alias("file"))
         touched = held.join(batch.select("trip_key"), "trip_key", "left_semi").select("file").distinct()
         files = [r["file"] for r in touched.collect()]
-        rows = batch
         if files:
             rows = _restated(spark.read.schema(HISTORY_SCHEMA).option("basePath", table).parquet(*files), batch, landed_at)
-        rows = rows.hint("rebalance", F.col(MONTH_COL)).sortWithinPartitions(MONTH_COL, "pickup_datetime")
-        lake.change_files(spark, rows, table, MONTH_COL, files)
+            staged.append(lake.stage(rows.sortWithinPartitions(MONTH_COL, "pickup_datetime"), table, MONTH_COL))
+            lake.remove(spark, staged.pop(0))
+        ready = True
     finally:
-        lake.remove(spark, staged)
-        lake.drop_empty(spark, f"{table}/{lake.STAGING}")
+        if not ready:
+            lake.unstage(spark, table, staged)
+    # From here on the staged files belong to the change, which may have to be completed later.
+    lake.change_files(spark, staged, table, MONTH_COL, files)
 
 
 def read_history(spark: SparkSession, wh_root: str) -> DataFrame:
@@ -87,7 +89,7 @@ def load_history(spark: SparkSession, raw: DataFrame, wh_root: str) -> DataFrame
     """Add every delivery of monthly trip files to the history, in landing order."""
     for source_file, landed_at in loading.deliveries_in_order(raw):
         month = loading.month_of_name(source_file)
-        clean = cleaning.clean_trips(loading.delivery_rows(raw, month, landed_at), month)
+        clean = cleaning.clean_trips(loading.delivery_rows(raw, month, landed_at), month, ordered=True)
         add_to_history(spark, clean, landed_at, wh_root)
     return read_history(spark, wh_root)
 

@@ -83,3 +83,11 @@ def test_tables_keep_their_columns_without_rows(spark, tmp_dir):
         lake.clear_table(spark, table)
         assert lake.read_table(spark, table).dtypes == [("v", "int"), ("t", "timestamp"), ("m", "date")]
         assert lake.read_table(spark, table).count() == 0
+
+
+def test_file_without_other_rows_is_dropped_and_not_written_again(spark, filled, monkeypatch):
+    written, plain = [], lake.stage
+    monkeypatch.setattr(lake, "stage", lambda *args: written.append(args) or plain(*args))
+    assert warehouse.upsert_fact(spark, trips(spark, ("c", (1, 7), 4), ("d", (2, 1), 4)), filled) == {"replaced": 3, "upserted": 2}
+    assert len(written) == 1
+    assert stored(spark, filled) == [("a", 1), ("b", 1), ("c", 4), ("d", 4)]
