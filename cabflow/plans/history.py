@@ -16,6 +16,7 @@ from cabflow.operators import cleaning
 from cabflow.plans import loading
 from cabflow.plans.warehouse import MONTH_COL, read_fact, wh_path, with_storage_month
 from cabflow.schemas import FACT_COLUMNS, FACT_SCHEMA
+from cabflow.session import store_rows
 from cabflow.sources import lake
 
 HISTORY = "fact_trip_history"
@@ -101,11 +102,21 @@ def compare_with_rebuild(spark: SparkSession, rebuilt: DataFrame, wh_root: str)
     has beyond the other side. NULLs, NaNs and zeros of either sign equal each other."""
     sides = {"warehouse": read_fact(spark, wh_root), "rebuild": rebuilt.select(*FACT_COLUMNS)}
     month = F.trunc("pickup_datetime", "month").alias(MONTH_COL)
-    tagged = [rows.withColumn("_n", F.lit(sign)) for rows, sign in zip(sides.values(), (1, -1), strict=True)]
-    surplus = tagged[0].unionByName(tagged[1]).groupBy(*FACT_COLUMNS).agg(F.sum("_n").alias("_n")).where("_n <> 0")
-    side = F.when(F.col("_n") > 0, "warehouse").otherwise("rebuild")
+    # Hashing skips nulls, so which columns are null is hashed too. Hashes alone are shuffled; the
+    # rows themselves are then looked up for those that differ.
+    nulls = F.concat(*[F.isnull(c).cast("int").cast("string") for c in FACT_COLUMNS])
+    hashes = {name: F.xxhash64(F.lit(name), nulls, *FACT_COLUMNS) for name in ("hash_1", "hash_2")}
+    hashed = {name: rows.withColumns(hashes) for name, rows in sides.items()}
+    signed = [rows.select(*hashes, F.lit(sign).alias("_n")) for rows, sign in zip(hashed.values(), (1, -1), strict=True)]
+    surplus = signed[0].unionByName(signed[1]).groupBy(*hashes).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    surplus = store_rows(surplus, "surplus")
+    found = [
+        hashed[name].join(surplus.where(beyond), [*hashes]).dropDuplicates([*hashes])
+        .select(*FACT_COLUMNS, month, F.lit(name).alias("side"), F.abs("_n").alias("copies"))
+        for name, beyond in (("warehouse", "_n > 0"), ("rebuild", "_n < 0"))
+    ]
     table = wh_path(wh_root, DIFFERENCES)
-    lake.replace_table(spark, surplus.select(*FACT_COLUMNS, month, side.alias("side"), F.abs("_n").alias("copies")), table)
+    lake.replace_table(spark, found[0].unionByName(found[1]), table)
 
     # The totals need no comparison of rows, so they come from narrow scans of both sides.
     counts = [rows.select(month, F.lit(name).alias("measure"), F.lit(1).cast("bigint").alias("n")) for name, rows in sides.items()]
