@@ -16,8 +16,9 @@ from cabflow.session import materialize
 
 
 def trip_edges(clean: DataFrame) -> DataFrame:
-    """Directed edges (src, dst, w): trips from pickup zone to dropoff zone."""
-    return (
+    """Directed edges (src, dst, w): trips from pickup zone to dropoff zone. They are stored, as
+    every algorithm reads them several times: the trips are cleaned and counted once."""
+    return materialize(
         clean.where(F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull())
         .groupBy(F.col("pickup_location_id").alias("src"), F.col("dropoff_location_id").alias("dst"))
         .agg(F.count(F.lit(1)).cast("double").alias("w"))

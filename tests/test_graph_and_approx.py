@@ -100,3 +100,10 @@ def test_repeated_rows_drawn_separately(spark):
     df = spark.createDataFrame([(1, "x")] * 4000, "a int, b string")
     kept = approx.sample_rows(df, 0.5, 3).count()
     assert 0 < kept < 4000
+
+
+def test_trip_edges_are_counted_once(spark):
+    trips_between = spark.createDataFrame([(1, 2), (1, 2), (2, None)], "pickup_location_id int, dropoff_location_id int")
+    found = graph.trip_edges(trips_between)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 2.0)]
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
