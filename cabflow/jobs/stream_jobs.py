@@ -91,15 +91,15 @@ def stream_late_rows_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_first_seen_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First landing and number of deliveries of each trip key after the whole table has streamed in."""
     lay = StreamLayout(spark)
-    changes = f"{lay.out}/first_seen"
+    sightings = f"{lay.out}/sightings"
 
     def run():
-        agg = S.first_seen_keys(S.raw_stream(spark, lay.landing))
-        return S.start_update_stream(agg, changes, f"{lay.checkpoints}/first_seen")
+        return S.start_first_seen_stream(spark, lay.landing, sightings, f"{lay.checkpoints}/first_seen")
 
     replay_deliveries(spark, raw_trips(spark, data_dir), lay.landing, [run])
-    return S.finish_first_seen(S.current_values(spark, changes, ["trip_key"]))
+    return S.first_seen_keys(lake.read_table(spark, sightings))
 
 
 def stream_upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:

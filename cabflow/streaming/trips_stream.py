@@ -17,7 +17,7 @@ a ``batch_id`` partition level and is written with dynamic partition overwrite.
   batch, stored next to its clean rows; the current value is the sum over batches.
 * windowed counts with a watermark over the clean fact folder.
 * first-seen keys over the raw stream: earliest landing and number of
-  deliveries per trip key.
+  deliveries per trip key, from the (key, landing) pairs that each batch stores.
 * upsert stream: each batch's clean rows upserted into the warehouse fact.
 """
 
@@ -50,7 +50,7 @@ STORED_CLEAN_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("batch_i
 def _overwrite_batch(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", **lake.COMPRESSION)
         .partitionBy(*partition_cols)
         .parquet(path)
     )
@@ -239,16 +239,25 @@ def clean_rows_with_landing(raw: DataFrame) -> DataFrame:
     )
 
 
-def first_seen_keys(raw: DataFrame) -> DataFrame:
-    """Per trip key: earliest landing and the set of landings it came in. The set
-    holds one value per delivery that carried the key, so it stays small."""
-    return clean_rows_with_landing(raw).groupBy("trip_key").agg(
-        F.min("landed_at").alias("first_landed_at"), F.collect_set("landed_at").alias("landings")
+def start_first_seen_stream(spark: SparkSession, landing: str, sightings: str, checkpoint: str):
+    """Store the trip keys of each batch with their landing times. No state is kept between
+    batches, so a batch costs its own rows, however many keys came before."""
+    _create_changes(clean_rows_with_landing(spark.createDataFrame([], RAW_SCHEMA)), sightings)
+    return (
+        clean_rows_with_landing(raw_stream(spark, landing))
+        .writeStream.foreachBatch(_changes_sink(sightings))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
 
 
-def finish_first_seen(current: DataFrame) -> DataFrame:
-    return current.select("trip_key", "first_landed_at", F.size("landings").cast("bigint").alias("deliveries"))
+def first_seen_keys(sightings: DataFrame) -> DataFrame:
+    """Per trip key: earliest landing and the number of different landings it came in."""
+    landings = F.collect_set("landed_at")
+    return sightings.groupBy("trip_key").agg(
+        F.min("landed_at").alias("first_landed_at"), F.size(landings).cast("bigint").alias("deliveries")
+    )
 
 
 def start_upsert_stream(spark: SparkSession, landing: str, wh_root: str, checkpoint: str):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -76,3 +77,13 @@ def test_two_deliveries_in_one_batch(spark, tmp_dir):
     trips_stream.start_upsert_stream(spark, f"{tmp_dir}/landing", f"{tmp_dir}/wh", f"{tmp_dir}/checkpoint").awaitTermination()
     got, want = warehouse.read_fact(spark, f"{tmp_dir}/wh"), warehouse_fact(raw)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_first_seen_keys_need_no_state(spark, tmp_dir):
+    raw = small_table(spark)
+    raw.write.parquet(f"{tmp_dir}/landing")
+    trips_stream.start_first_seen_stream(spark, f"{tmp_dir}/landing", f"{tmp_dir}/seen", f"{tmp_dir}/checkpoint").awaitTermination()
+    assert "state" not in os.listdir(f"{tmp_dir}/checkpoint")
+    found = trips_stream.first_seen_keys(spark.read.parquet(f"{tmp_dir}/seen"))
+    # One trip came in both deliveries; its corrected row has another key.
+    assert sorted(r["deliveries"] for r in found.collect()) == [1] * 7 + [2]
