@@ -156,26 +156,6 @@ def _create_changes(rows: DataFrame, path: str) -> None:
     lake.create_table(rows.sparkSession, path, schema, "batch_id")
 
 
-def start_update_stream(agg: DataFrame, changes: str, checkpoint: str):
-    """Run an aggregate in update mode, appending each batch's changed groups."""
-    _create_changes(agg, changes)
-    return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(_changes_sink(changes))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def current_values(spark: SparkSession, changes: str, keys: list[str]) -> DataFrame:
-    """The latest row of each group in a change table."""
-    df = lake.read_table(spark, changes)
-    values = [c for c in df.columns if c not in keys and c != "batch_id"]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
 def summed(spark: SparkSession, tally: str, keys: list[str]) -> DataFrame:
     """Totals over all batches of a tally of the clean stream."""
     df = lake.read_table(spark, tally)
