@@ -124,11 +124,10 @@ def replace_dim_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_fact_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the warehouse fact clustered by (pickup_datetime, trip_key)."""
-    from cabflow.jobs.trips import warehouse_fact_frame
-
     wh_root = new_work_dir(spark, "warehouse")
     table = warehouse.wh_path(wh_root, "fact_trips_clustered")
-    warehouse.cluster_by_key(spark, warehouse_fact_frame(spark, data_dir), table, ["pickup_datetime", "trip_key"])
+    fact = loads.warehouse_fact(raw_trips(spark, data_dir), ranges=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    warehouse.cluster_by_key(spark, fact, table, ["pickup_datetime", "trip_key"], in_ranges=True)
     return spark.read.parquet(table)
 
 

@@ -37,3 +37,15 @@ def test_first_and_later_deliveries_are_told_apart_without_a_shuffle_of_trips(sp
     first, later = loads.split_first_and_later(delivered_twice(spark))
     assert "BroadcastHashJoin" in planned(first)
     assert (first.count(), later.count()) == (3, 1)
+
+
+def test_fact_in_ranges_takes_one_shuffle(spark, planned, tmp_dir):
+    raw = delivered_twice(spark)
+    fact = loads.warehouse_fact(raw, ranges=2)
+    assert planned(fact.sortWithinPartitions("pickup_datetime", "trip_key")).count("Exchange") == 1
+    warehouse.cluster_by_key(spark, fact, f"{tmp_dir}/t", ["pickup_datetime", "trip_key"], in_ranges=True)
+    stored = spark.read.parquet(f"{tmp_dir}/t").select(*FACT_COLUMNS)
+    assert sorted(stored.collect()) == sorted(loads.warehouse_fact(raw).collect())
+    spans = stored.groupBy(F.input_file_name()).agg(F.min("pickup_datetime").alias("a"), F.max("pickup_datetime").alias("b"))
+    spans = sorted((r["a"], r["b"]) for r in spans.collect())
+    assert len(spans) == 2 and spans[0][1] < spans[1][0]
