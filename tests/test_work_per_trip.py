@@ -49,3 +49,11 @@ def test_fact_in_ranges_takes_one_shuffle(spark, planned, tmp_dir):
     spans = stored.groupBy(F.input_file_name()).agg(F.min("pickup_datetime").alias("a"), F.max("pickup_datetime").alias("b"))
     spans = sorted((r["a"], r["b"]) for r in spans.collect())
     assert len(spans) == 2 and spans[0][1] < spans[1][0]
+
+
+def test_later_delivery_lands_compressed_like_the_first(spark, tmp_dir):
+    raw = delivered_twice(spark)
+    for landed in (FIRST, LATER):
+        loading.land_delivery(spark, raw.where(F.col("landed_at") == F.lit(landed)), tmp_dir, "2021-01-01")
+    files = [f for _, _, names in os.walk(monthly.table_path(tmp_dir, monthly.RAW_TABLE)) for f in names if f.endswith(".parquet")]
+    assert len(files) > 1 and all(f.endswith(".zstd.parquet") for f in files)
