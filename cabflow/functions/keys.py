@@ -25,13 +25,17 @@ def float_text(col: Column) -> Column:
     # From 1e7 up a float is a whole number. Java's digits are not always the
     # shortest there, so take the fewest significant digits (1 to 9) whose
     # rounding reads back as the same float.
+    # An array function tries them, as nine written-out expressions would make the method that
+    # Spark generates for a row too large for the JVM to compile.
     mag = F.floor(F.log10(F.abs(f.cast("double"))))
-    candidates = []
-    for k in range(1, 10):
-        unit = F.pow(F.lit(10.0), mag - F.lit(k - 1))
-        r = F.round(f.cast("double") / unit) * unit
-        candidates.append(F.when(r.cast("float") == f, r))
-    shortest = F.coalesce(*candidates).try_cast("decimal(38,0)").cast("string")
+
+    def rounded(digit: Column) -> Column:
+        unit = F.pow(F.lit(10.0), mag - (digit - F.lit(1)))
+        return F.round(f.cast("double") / unit) * unit
+
+    candidates = F.transform(F.array(*[F.lit(k) for k in range(1, 10)]), rounded)
+    fitting = F.filter(candidates, lambda r: r.cast("float") == f)
+    shortest = F.get(fitting, F.lit(0)).try_cast("decimal(38,0)").cast("string")
     java_big = F.when(
         F.length(digits) <= exp + F.lit(1),
         F.concat(F.rpad(digits, exp + F.lit(1), "0"), F.lit(".0")),

@@ -33,6 +33,12 @@ def delivered_twice(spark):
     return raw_frame(spark, [raw_row(*r, landed_at=FIRST) for r in SAMPLE] + [raw_row(*SAMPLE[1], landed_at=LATER)])
 
 
+def test_trip_key_compiles(spark, planned):
+    # The JVM only interprets methods of more than 8,000 bytes.
+    plan = planned(raw_frame(spark, sample_rows()).select(cleaning.raw_trip_key()), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan)), default=0) < 8000
+
+
 def test_first_and_later_deliveries_are_told_apart_without_a_shuffle_of_trips(spark, planned):
     first, later = loads.split_first_and_later(delivered_twice(spark))
     assert "BroadcastHashJoin" in planned(first)
