@@ -15,13 +15,14 @@ def file_month(source_file: Column) -> Column:
     """First day of the month named in a landed file name, as a DATE (NULL if the
     name is not that of a yellow trip file).
 
-    Fixed-position string functions, not a regular expression: the month is
-    derived for every raw row, and the rules compare against it several times.
+    Fixed-position string functions and a plain cast, not a regular expression or a date
+    pattern: the month is derived for every raw row.
     """
     ym = F.substring(source_file, -(7 + len(FILE_SUFFIX)), 7)
     size = len(FILE_PREFIX) + 7 + len(FILE_SUFFIX)
     yellow = source_file.startswith(FILE_PREFIX) & source_file.endswith(FILE_SUFFIX) & (F.length(source_file) == size)
-    return F.when(yellow, F.try_to_date(ym, "yyyy-MM"))
+    dashed = F.substring(ym, 5, 1) == "-"
+    return F.when(yellow & dashed, F.concat(ym, F.lit("-01")).try_cast("date"))
 
 
 def month_end(month: Column) -> Column:

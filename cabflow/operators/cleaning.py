@@ -84,14 +84,13 @@ def non_negative(cols: Iterable[str]) -> Column:
 
 def valid_trip_condition(month: Column | None = None) -> Column:
     """The cleaning rules for the file month ``month`` (default: the row's source_month)."""
-    m = F.col("source_month") if month is None else month
-    return (
-        code_in_range("VendorID", 1, 2)
-        & code_in_range("RatecodeID", 1, 6)
-        & in_month_window("tpep_pickup_datetime", m)
-        & in_month_window("tpep_dropoff_datetime", m)
-        & non_negative(NON_NEGATIVE_COLUMNS)
-    )
+    if month is None:
+        # Naming source_month once matters: a filter derives it from the file name at each mention.
+        picked_up, dropped_off = (F.trunc(c, "month") for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime"))
+        in_month = F.coalesce((picked_up == dropped_off) & (picked_up == F.col("source_month")), F.lit(False))
+    else:
+        in_month = in_month_window("tpep_pickup_datetime", month) & in_month_window("tpep_dropoff_datetime", month)
+    return code_in_range("VendorID", 1, 2) & code_in_range("RatecodeID", 1, 6) & in_month & non_negative(NON_NEGATIVE_COLUMNS)
 
 
 def reject_reason(month: Column | None = None) -> Column:

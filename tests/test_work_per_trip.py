@@ -63,3 +63,16 @@ def test_later_delivery_lands_compressed_like_the_first(spark, tmp_dir):
         loading.land_delivery(spark, raw.where(F.col("landed_at") == F.lit(landed)), tmp_dir, "2021-01-01")
     files = [f for _, _, names in os.walk(monthly.table_path(tmp_dir, monthly.RAW_TABLE)) for f in names if f.endswith(".parquet")]
     assert len(files) > 1 and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_month_of_file_names(spark):
+    months = {"2024-01": "2024-01-01", "2024-12": "2024-12-01", "2024-13": None, "20241-1": None, "2024-1 ": None, "2024/01": None, " 024-01": None}
+    names = spark.createDataFrame([(f"yellow_tripdata_{m}.parquet", d) for m, d in months.items()], "name string, day string")
+    assert names.where(~file_month(F.col("name")).cast("string").eqNullSafe(F.col("day"))).count() == 0
+
+
+def test_rules_by_file_name_and_by_month_agree(spark):
+    edges = [("2020-12-31", "2021-01-01"), ("2021-01-01", "2021-01-31"), ("2021-01-31", "2021-02-01"), ("2022-01-05", "2022-01-05")]
+    raw = raw_frame(spark, [raw_row(*SAMPLE[0], day=a, dropoff_day=b) for a, b in edges])
+    by_name, by_month = cleaning.filter_valid_trips(raw), cleaning.filter_valid_trips(raw, "2021-01-01")
+    assert by_name.collect() == by_month.collect() and by_name.count() == 1
