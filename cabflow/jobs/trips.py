@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabflow.jobs.inputs import raw_trips, zone_lookup, zone_shapes
 from cabflow.operators import cleaning, loads, reports, zones
+from cabflow.plans import monthly
 from cabflow.schemas import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH
 from cabflow.session import shared_dir
 
@@ -55,11 +55,7 @@ def clean_backfill_frame(
 ) -> DataFrame:
     """Clean trips of every file month in [start, end], as computed by the backfill
     (not stored): the input of the analytic reports."""
-    raw = raw_trips(spark, data_dir)
-    tagged = cleaning.with_source_month(raw).where(
-        F.col("source_month").between(cleaning.month_literal(start), cleaning.month_literal(end))
-    )
-    return cleaning.clean_trips(tagged)
+    return cleaning.clean_trips(cleaning.rows_of_month_files(raw_trips(spark, data_dir), monthly.month_manifest(spark, start, end)))
 
 
 def warehouse_fact_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,8 @@ from cabflow.functions import (
 from cabflow.schemas import CLEAN_COLUMNS, FACT_COLUMNS, MONEY_COLUMNS, RAW_COLUMNS
 
 PICKUP_SECOND = "_pickup_second"
+# The bounds of a row's month as timestamps, where they are known without deriving them per row.
+MONTH_BOUNDS = ["_month_start", "_month_end"]
 NON_NEGATIVE_COLUMNS = ["passenger_count", "trip_distance", *MONEY_COLUMNS]
 
 
@@ -60,6 +62,18 @@ def with_source_month(df: DataFrame) -> DataFrame:
     return df.withColumn("source_month", file_month(F.col("source_file")))
 
 
+def rows_of_month_files(raw: DataFrame, months: DataFrame) -> DataFrame:
+    """Raw rows delivered in the files of ``months`` (``file_name``, ``source_month``, ``month_end``),
+    tagged with ``source_month`` and the month's bounds.
+
+    One lookup of the file name finds all three, which costs far less than reading the month from
+    the name and computing its end for every row."""
+    if "source_month" in raw.columns:
+        return raw.join(F.broadcast(months.select("source_month")), "source_month", "left_semi")
+    bounds = [F.col(c).cast("timestamp_ntz").alias(b) for c, b in zip(("source_month", "month_end"), MONTH_BOUNDS, strict=True)]
+    return raw.join(F.broadcast(months.select(F.col("file_name").alias("source_file"), "source_month", *bounds)), "source_file")
+
+
 # -- predicates ---------------------------------------------------------------
 
 
@@ -82,9 +96,14 @@ def non_negative(cols: Iterable[str]) -> Column:
     return cond
 
 
-def valid_trip_condition(month: Column | None = None) -> Column:
-    """The cleaning rules for the file month ``month`` (default: the row's source_month)."""
-    if month is None:
+def valid_trip_condition(month: Column | None = None, bounds: list[str] | None = None) -> Column:
+    """The cleaning rules for the file month ``month`` (default: the row's source_month, or the month
+    between the columns ``bounds``)."""
+    if bounds:
+        start, end = map(F.col, bounds)
+        times = [F.col(c) for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime")]
+        in_month = F.coalesce((times[0] >= start) & (times[0] < end) & (times[1] >= start) & (times[1] < end), F.lit(False))
+    elif month is None:
         # Naming source_month once matters: a filter derives it from the file name at each mention.
         picked_up, dropped_off = (F.trunc(c, "month") for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime"))
         in_month = F.coalesce((picked_up == dropped_off) & (picked_up == F.col("source_month")), F.lit(False))
@@ -227,7 +246,8 @@ def clean_trips(
         rows = rows.where(valid_trip_condition(month_literal(month)))
         scope: list[str] = []
     else:
-        rows = with_source_month(raw).where(valid_trip_condition())
+        bounds = MONTH_BOUNDS if set(MONTH_BOUNDS).issubset(raw.columns) else None
+        rows = with_source_month(raw).where(valid_trip_condition(bounds=bounds))
         scope = ["source_month"]
     if per_delivery:
         scope = [*scope, "source_file", "landed_at"]
@@ -291,6 +311,7 @@ __all__ = [
     "non_negative",
     "reject_reason",
     "rows_of_month_file",
+    "rows_of_month_files",
     "to_fact_shape",
     "valid_trip_condition",
     "with_source_month",

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow.functions.timeparts import file_month
+from cabflow.jobs import trips
 from cabflow.operators import cleaning, loads
 from cabflow.plans import loading, monthly, warehouse
 from cabflow.schemas import FACT_COLUMNS
@@ -76,3 +77,13 @@ def test_rules_by_file_name_and_by_month_agree(spark):
     raw = raw_frame(spark, [raw_row(*SAMPLE[0], day=a, dropoff_day=b) for a, b in edges])
     by_name, by_month = cleaning.filter_valid_trips(raw), cleaning.filter_valid_trips(raw, "2021-01-01")
     assert by_name.collect() == by_month.collect() and by_name.count() == 1
+
+
+def test_months_of_a_backfill_are_looked_up_not_derived_per_trip(spark, planned, tmp_dir):
+    edges = [("2020-12-31", "2021-01-01"), ("2021-01-01", "2021-01-31"), ("2021-01-31", "2021-02-01"), ("2021-02-01", "2021-02-01")]
+    raw = raw_frame(spark, [raw_row(*SAMPLE[0], day=a, dropoff_day=b) for a, b in edges])
+    raw.write.parquet(f"{tmp_dir}/taxi_trips.parquet")
+    clean = trips.clean_backfill_frame(spark, tmp_dir, "2021-01-01", "2021-02-01")
+    plan = planned(clean)
+    assert "BroadcastHashJoin" in plan and "substring(source_file" not in plan
+    assert clean.collect() == cleaning.clean_trips(raw).collect() and clean.count() == 1
