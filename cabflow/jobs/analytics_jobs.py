@@ -13,7 +13,7 @@ from cabflow.jobs.inputs import raw_trips, read_table, zone_lookup, zone_shapes
 from cabflow.jobs.trips import clean_backfill_frame, dim_frame, warehouse_fact_frame
 from cabflow.operators import analytics, approx, cleaning, deliveries, geo, graph, models, quality, shared_rides, weather, zones
 from cabflow.schemas import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH
-from cabflow.session import materialize
+from cabflow.session import materialize, partitions_for
 
 
 def revenue_by_month_and_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,5 +205,8 @@ def dashboard_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_ride_potential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides that trips at the amounts of their last delivery could save by sharing."""
-    latest = deliveries.latest_versions(raw_trips(spark, data_dir))
-    return shared_rides.shared_ride_potential(cleaning.clean_trips(latest))
+    raw = raw_trips(spark, data_dir)
+    n = partitions_for(raw)
+    # A trip's versions share their pickup time, so rows dealt by it need no other shuffle to be compared.
+    latest = deliveries.latest_versions(raw.repartition(n, "tpep_pickup_datetime"))
+    return shared_rides.shared_ride_potential(cleaning.clean_trips(latest, num_partitions=n), num_partitions=n)

@@ -17,7 +17,7 @@ def _runs(rows: DataFrame, within: list[str], gap_seconds: int) -> DataFrame:
     return rows.withColumn("_starts", starts).withColumn("run", F.sum("_starts").over(order)).drop("_starts")
 
 
-def shared_ride_potential(trips: DataFrame, gap_seconds: int = 300) -> DataFrame:
+def shared_ride_potential(trips: DataFrame, gap_seconds: int = 300, num_partitions: int | None = None) -> DataFrame:
     """Trips, shareable trips and saved rides per route.
 
     Two trips can share if they have the same pickup and dropoff zone and start at most
@@ -26,14 +26,18 @@ def shared_ride_potential(trips: DataFrame, gap_seconds: int = 300) -> DataFrame
 
     Chains are found per route and day, so that a busy route is spread over many tasks. Only the
     first and the last chain of a day can go on in another day; those alone are then joined per
-    route, at most two rows a day."""
+    route, at most two rows a day. ``num_partitions`` (default: the session's) bounds the trips that
+    one task holds."""
+    tasks = num_partitions or int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    day = [*ROUTE, "day"]
     known = trips.where(F.col(ROUTE[0]).isNotNull() & F.col(ROUTE[1]).isNotNull())
     starts = (
-        known.select("trip_key", *ROUTE, "pickup_datetime").dropDuplicates(["trip_key"])
-        .groupBy(*ROUTE, F.col("pickup_datetime").alias("first")).agg(F.count(F.lit(1)).alias("n"))
-        .select("*", F.col("first").alias("last"), F.to_date("first").alias("day"))
+        known.select("trip_key", *ROUTE, "pickup_datetime")
+        .repartition(tasks, "trip_key").dropDuplicates(["trip_key"])
+        .select(*ROUTE, F.to_date("pickup_datetime").alias("day"), F.col("pickup_datetime").alias("first"))
+        .repartition(tasks, *day).groupBy(*day, "first").agg(F.count(F.lit(1)).alias("n"))
+        .select("*", F.col("first").alias("last"))
     )
-    day = [*ROUTE, "day"]
     chains = _runs(starts, day, gap_seconds).groupBy(*day, "run").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")
     )

@@ -7,8 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cabflow import session
 from cabflow.functions.timeparts import file_month
-from cabflow.jobs import trips
+from cabflow.jobs import analytics_jobs, trips
 from cabflow.operators import cleaning, loads
 from cabflow.plans import loading, monthly, warehouse
 from cabflow.schemas import FACT_COLUMNS
@@ -87,3 +88,14 @@ def test_months_of_a_backfill_are_looked_up_not_derived_per_trip(spark, planned,
     plan = planned(clean)
     assert "BroadcastHashJoin" in plan and "substring(source_file" not in plan
     assert clean.collect() == cleaning.clean_trips(raw).collect() and clean.count() == 1
+
+
+def test_shared_rides_take_more_tasks_for_more_trips(spark, planned, tmp_dir, monkeypatch):
+    raw = raw_frame(spark, sample_rows() * 5)
+    raw.write.parquet(f"{tmp_dir}/taxi_trips.parquet")
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+    plan = planned(analytics_jobs.shared_ride_potential(spark, tmp_dir))
+    dealt = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), (\w+)", plan)
+    # Only the first and last chains of each day, two rows at most, are dealt into a fixed number of tasks.
+    assert [kind for _, kind in dealt].count("ENSURE_REQUIREMENTS") == 1
+    assert {int(n) for n, kind in dealt if kind != "ENSURE_REQUIREMENTS"} == {15}
