@@ -26,18 +26,40 @@ HISTORY_SCHEMA = T.StructType(FACT_SCHEMA.fields + PERIOD + [T.StructField(MONTH
 HISTORY_COLUMNS = [*FACT_COLUMNS, "valid_from", "valid_to"]
 
 
+#: Trips picked up within so many seconds share one entry of ``_may_hold``.
+SECONDS_PER_ENTRY = 10
+
+
+def _may_hold(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """``rows`` with ``_held``: false for nearly all rows whose trip key the batch lacks, true for all others.
+
+    As the key covers the pickup second, 64 bits for every ten seconds tell most keys apart. These
+    are at most 268,000 numbers a month, however many trips, so every task can have them."""
+    entry = F.floor(F.unix_seconds("pickup_datetime") / SECONDS_PER_ENTRY).alias("_entry")
+    bit = F.pmod(F.xxhash64("trip_key"), F.lit(64)).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    marks = batch.groupBy(entry).agg(F.bit_or(mark).alias("_marks"))
+    held = F.coalesce(F.getbit("_marks", bit) == 1, F.lit(False)).alias("_held")
+    return rows.select("*", entry).join(F.broadcast(marks), "_entry", "left").select(*rows.columns, held)
+
+
 def _restated(stored: DataFrame, batch: DataFrame, landed_at: dt.datetime) -> DataFrame:
     """``stored`` and ``batch`` with new periods for the trip keys of the batch: a row is valid
-    until the next delivery that holds its key. An earlier copy of the same delivery gives way."""
+    until the next delivery that holds its key. An earlier copy of the same delivery gives way.
+    Rows that surely have no key of the batch are passed on without a shuffle."""
+    marked = _may_hold(stored, batch)
+    others = marked.where(~F.col("_held")).select(*HISTORY_SCHEMA.names)
     keys = batch.select("trip_key", F.lit(True).alias("_touched")).distinct()
-    kept = stored.join(keys, "trip_key", "left").where(F.col("_touched").isNull() | (F.col("valid_from") != F.lit(landed_at)))
+    kept = marked.where("_held").drop("_held").join(keys, "trip_key", "left")
+    kept = kept.where(F.col("_touched").isNull() | (F.col("valid_from") != F.lit(landed_at)))
     later = Window.partitionBy("trip_key").orderBy(F.unix_micros("valid_from")).rangeBetween(1, Window.unboundedFollowing)
-    return (
+    restated = (
         kept.unionByName(batch.withColumn("_touched", F.lit(True)))
         .withColumn("_next", F.min("valid_from").over(later))
         .withColumn("valid_to", F.when(F.col("_touched"), F.col("_next")).otherwise(F.col("valid_to")))
         .select(*HISTORY_SCHEMA.names)
     )
+    return restated.unionByName(others)
 
 
 def add_to_history(spark: SparkSession, clean: DataFrame, landed_at: dt.datetime, wh_root: str) -> None:

@@ -45,6 +45,30 @@ def test_deliveries_in_any_order_and_again(spark, tmp_dir):
     assert versions(spark, f"{tmp_dir}/c") == []
 
 
+def rows_shuffled(plan) -> int:
+    """Rows that the exchanges of an executed plan have dealt out."""
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    children = plan.children()
+    return own + sum(rows_shuffled(children.apply(i)) for i in range(children.size()))
+
+
+def test_trips_that_a_delivery_lacks_are_not_shuffled(spark, tmp_dir):
+    trips = [raw_row(1, f"{h:02}:{m:02}:00", f"{h:02}:59:59", 1, 2.0, 1, "N", 7, 8, 1, 9.0, 0.5, 1.0, 13.8, 0.0) for h in range(20) for m in range(0, 50, 5)]
+    again = [trips[0][:1] + (LATER,) + trips[0][2:]]
+    history.load_history(spark, raw_frame(spark, trips), f"{tmp_dir}/a")
+    history.load_history(spark, raw_frame(spark, again), f"{tmp_dir}/b")
+    stored, batch = (history.lake.read_table(spark, f"{tmp_dir}/{n}/{history.HISTORY}", history.HISTORY_SCHEMA) for n in "ab")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        restated = history._restated(stored, batch, LATER)
+        found = restated.collect()
+        assert rows_shuffled(restated._jdf.queryExecution().executedPlan()) < 10
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(found) == 201 and [r["valid_from"] for r in found if r["valid_to"] == LATER] == [LANDED]
+
+
 def test_comparison_counts_repeated_rows(spark, tmp_dir):
     clean = history.cleaning.clean_trips(raw_frame(spark, sample_rows()))
     warehouse.append_fact(spark, clean.limit(2), tmp_dir)
